@@ -7,7 +7,7 @@ longitude first, and read five bits at a time through the geohash alphabet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 32 symbols of the standard geohash base-32 alphabet, in value order.
@@ -55,3 +55,36 @@ def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
         for k in range(precision)
     ]
     return F.concat(*chars)
+
+
+def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
+                 precision: int = 8) -> DataFrame:
+    """``df`` with an ``out`` column holding the geohash of ``lat`` / ``lon``.
+
+    The same result as :func:`geohash`, built one projection per step: every step
+    reads the previous step's column, so each input expression (often a parse of
+    coordinate text) is evaluated once per row instead of once per bit."""
+    total = 5 * precision
+    lon_bits = (total + 1) // 2
+    lat_bits = total // 2
+    t = df.withColumn("__gh_x", _step(lon, -180.0, 180.0, lon_bits)) \
+          .withColumn("__gh_y", _step(lat, -90.0, 90.0, lat_bits))
+    for shift, mask in _SPREAD_STEPS:
+        t = t.withColumn("__gh_x", F.col("__gh_x").bitwiseOR(F.shiftleft("__gh_x", shift))
+                         .bitwiseAND(F.lit(mask)))
+        t = t.withColumn("__gh_y", F.col("__gh_y").bitwiseOR(F.shiftleft("__gh_y", shift))
+                         .bitwiseAND(F.lit(mask)))
+    if lon_bits == lat_bits:
+        code = F.shiftleft("__gh_x", 1).bitwiseOR(F.col("__gh_y"))
+    else:
+        code = F.col("__gh_x").bitwiseOR(F.shiftleft("__gh_y", 1))
+    t = t.withColumn("__gh_code", code)
+    chars = [
+        F.substring(
+            F.lit(GEOHASH_ALPHABET),
+            (F.shiftright("__gh_code", total - 5 * (k + 1)).bitwiseAND(F.lit(31)) + 1).cast("int"),
+            1,
+        )
+        for k in range(precision)
+    ]
+    return t.withColumn(out, F.concat(*chars)).drop("__gh_x", "__gh_y", "__gh_code")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash
+from adlens.functions.geohash import with_geohash
 from adlens.functions.numbers import parse_double
 from adlens.operators.lookup import small_side
 from adlens.sources.geocoder import parse_bodies, usable
@@ -22,21 +22,25 @@ def is_located(long_col: Column | None = None, lat_col: Column | None = None) ->
     return lon.between(LONG_MIN, LONG_MAX) & lat.between(LAT_MIN, LAT_MAX)
 
 
-def cell_of(long_col: Column, lat_col: Column) -> Column:
-    return geohash(parse_double(lat_col), parse_double(long_col), CELL_PRECISION)
+def with_cell(df: DataFrame, out: str = "geohash", long_col: str = "long",
+              lat_col: str = "lat") -> DataFrame:
+    """Add the geohash cell of the coordinate texts ``long_col`` / ``lat_col``."""
+    parsed = (df.withColumn("__lon", parse_double(F.col(long_col)))
+              .withColumn("__lat", parse_double(F.col(lat_col))))
+    return with_geohash(parsed, F.col("__lat"), F.col("__lon"), out, CELL_PRECISION) \
+        .drop("__lon", "__lat")
 
 
 def located_cells(events: DataFrame) -> DataFrame:
     """Located events with their ``geohash`` cell."""
-    return (events.where(is_located())
-            .withColumn("geohash", cell_of(F.col("long"), F.col("lat"))))
+    return with_cell(events.where(is_located()))
 
 
 def point_geohashes(events: DataFrame) -> DataFrame:
     """``(long, lat, geohash, events)`` per distinct located coordinate text pair."""
     pts = (events.select("long", "lat").where(is_located())
            .groupBy("long", "lat").agg(F.count("*").alias("events")))
-    return pts.select("long", "lat", cell_of(F.col("long"), F.col("lat")).alias("geohash"), "events")
+    return with_cell(pts).select("long", "lat", "geohash", "events")
 
 
 def unresolved_cells(events: DataFrame, area_cache: DataFrame) -> DataFrame:
@@ -57,8 +61,8 @@ def area_cache_coverage(events: DataFrame, area_cache: DataFrame) -> DataFrame:
     empty (areas '') or a miss (no entry)."""
     ev = events.select("long", "lat").withColumn("__loc", is_located())
     # Located points are summed per coordinate pair before the cell lookup.
-    located = (ev.where("__loc").groupBy("long", "lat").agg(F.count("*").alias("n"))
-               .select(cell_of(F.col("long"), F.col("lat")).alias("geohash"), "n"))
+    located = with_cell(ev.where("__loc").groupBy("long", "lat").agg(F.count("*").alias("n"))) \
+        .select("geohash", "n")
     cache = small_side(area_cache.select(F.col("geohash").alias("__cell"), "areas"))
     looked = located.join(cache, located["geohash"] == cache["__cell"], "left")
     status = (F.when(F.col("__cell").isNull(), F.lit("miss"))
@@ -75,9 +79,8 @@ def geocode_business_areas(responses: DataFrame) -> DataFrame:
     """``(response_id, geohash, areas)`` for usable responses, areas in order, keyed by
     the cell of the point asked for."""
     parsed = parse_bodies(responses)
-    return parsed.where(usable(parsed)).select(
-        "response_id", cell_of(F.col("long"), F.col("lat")).alias("geohash"),
-        F.col("area_names").alias("areas"))
+    return with_cell(parsed.where(usable(parsed))).select(
+        "response_id", "geohash", F.col("area_names").alias("areas"))
 
 
 def refresh_area_cache(area_cache: DataFrame, responses: DataFrame) -> DataFrame:
