@@ -133,10 +133,12 @@ def _needed_columns(families: Iterable[str]) -> list[str]:
 
 def event_tag_rows(events: DataFrame, inputs: TagInputs,
                    families: Iterable[str] = ALL_FAMILIES,
-                   key: str = "user_key") -> DataFrame:
+                   key: str = "user_key", presum_cells: bool = True) -> DataFrame:
     """Tags of identified events as ``(key, tag, weight)`` rows, not yet summed.
 
-    ``events`` must already carry ``key``; rows with a null key are skipped."""
+    ``events`` must already carry ``key``; rows with a null key are skipped. With
+    ``presum_cells`` business-area lookups are summed per (key, cell) first; a
+    streaming query, which cannot join after an aggregate, turns it off."""
     families = list(families)
     unknown = set(families) - set(ALL_FAMILIES)
     if unknown:
@@ -168,7 +170,7 @@ def event_tag_rows(events: DataFrame, inputs: TagInputs,
         parts.append(exploded.select(key, "tag", F.lit(1).cast("long").alias("weight")))
 
     if "business_area" in families:
-        parts.append(business_area_rows(base, inputs.area_cache, key))
+        parts.append(business_area_rows(base, inputs.area_cache, key, presum_cells))
 
     out = parts[0]
     for p in parts[1:]:
@@ -176,13 +178,17 @@ def event_tag_rows(events: DataFrame, inputs: TagInputs,
     return out
 
 
-def business_area_rows(events: DataFrame, area_cache: DataFrame, key: str = "user_key") -> DataFrame:
+def business_area_rows(events: DataFrame, area_cache: DataFrame, key: str = "user_key",
+                       presum_cells: bool = True) -> DataFrame:
     """``(key, tag, weight)`` from the cached areas of each located event's cell.
 
     Each non-blank comma-separated name is a tag, and the whole cached text is one
     more; absent or '' cache entries give nothing."""
-    cells = (located_cells(events.select(key, "long", "lat"))
-             .groupBy(key, "geohash").agg(F.count("*").alias("n")))
+    cells = located_cells(events.select(key, "long", "lat"))
+    if presum_cells:
+        cells = cells.groupBy(key, "geohash").agg(F.count("*").alias("n"))
+    else:
+        cells = cells.select(key, "geohash", F.lit(1).cast("long").alias("n"))
     cache = small_side(area_cache.where(F.col("areas") != F.lit(""))
                        .select(F.col("geohash").alias("__cell"), "areas"))
     hits = cells.join(cache, cells["geohash"] == cache["__cell"], "inner")
