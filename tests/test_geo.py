@@ -138,3 +138,14 @@ def test_point_geohashes_sql(spark, request, which):
     got = geo_plans.point_geohashes(spark, base)
     want = rows_of_duck(duck_views(base), load_sql("point_geohashes"))
     assert_same_rows(rows_of_spark(got), want)
+
+
+@pytest.mark.parametrize("name", ["parse_geocode_responses", "geocode_business_areas",
+                                  "poi_business_area_counts", "poi_type_counts",
+                                  "refresh_area_cache", "unresolved_cells", "area_cache_coverage"])
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_geo_queries_match_sql(spark, request, name, which):
+    base = request.getfixturevalue(which)
+    got = getattr(geo_plans, name)(spark, base)
+    want = rows_of_duck(duck_views(base), load_sql(name))
+    assert_same_rows(rows_of_spark(got), want)

@@ -134,3 +134,13 @@ def test_unified_total_weight_equals_user_profiles(spark, sf_dir):
     u = profiles.user_profiles(spark, sf_dir).agg(F.sum("weight")).first()[0]
     v = identity.unified_profiles(spark, sf_dir).agg(F.sum("weight")).first()[0]
     assert u == v
+
+
+@pytest.mark.parametrize("name", ["identity_edges", "identity_components",
+                                  "identity_component_members", "identity_component_sizes",
+                                  "unified_profiles"])
+def test_graph_queries_match_sql(spark, sf_dir, name):
+    from conftest import assert_same_rows, rows_of_spark
+    got = getattr(identity, name)(spark, sf_dir)
+    want = rows_of_duck(duck_views(sf_dir), load_sql(name))
+    assert_same_rows(rows_of_spark(got), want)
