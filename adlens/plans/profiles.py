@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.identity import all_user_ids as _all_user_ids
 from adlens.operators.identity import primary_user_ids as _primary_user_ids
+from adlens.operators.estimates import distinct_estimate
 from adlens.operators.identity import with_user_key
 from adlens.operators.tags import (
     ALL_FAMILIES, NO_GEO_FAMILIES, TagInputs, keyword_occurrences, profile_tags,
@@ -23,9 +24,6 @@ from adlens.sources.tables import (
 from adlens.schema import ID_COLUMNS
 
 TOP_TAGS = 5
-# Relative standard deviation asked of the distinct-count sketches: the estimates
-# stay well within 5% of the exact counts.
-SKETCH_RSD = 0.01
 
 
 def tag_inputs(spark: SparkSession, base_dir: str, families: Iterable[str] = ALL_FAMILIES,
@@ -136,10 +134,12 @@ def tag_audience_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_tag_audience(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated users per tag from a HyperLogLog++ sketch, with the exact weight."""
+    """Users per tag with the summed weight.
+
+    Profile rows are already unique per (user, tag), so the user count is a plain
+    row count: exact, and as cheap as any sketch."""
     return (user_profiles(spark, base_dir).groupBy("tag")
-            .agg(F.approx_count_distinct("user_key", SKETCH_RSD).cast("long").alias("users_est"),
-                 F.sum("weight").cast("long").alias("weight")))
+            .agg(F.count("*").alias("users_est"), F.sum("weight").cast("long").alias("weight")))
 
 
 def top_tags_per_user(spark: SparkSession, base_dir: str, k: int = TOP_TAGS) -> DataFrame:
@@ -184,10 +184,10 @@ def all_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_users_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users and exact identified events per province and city."""
     ev = with_user_key(_events(spark, base_dir).select("provincename", "cityname", *ID_COLUMNS))
-    return (ev.groupBy(F.coalesce("provincename", F.lit("")).alias("provincename"),
-                       F.coalesce("cityname", F.lit("")).alias("cityname"))
-            .agg(F.approx_count_distinct("user_key", SKETCH_RSD).cast("long").alias("users_est"),
-                 F.count("*").alias("events")))
+    keyed = ev.select(F.coalesce("provincename", F.lit("")).alias("provincename"),
+                      F.coalesce("cityname", F.lit("")).alias("cityname"), "user_key")
+    return distinct_estimate(keyed, ["provincename", "cityname"], "user_key",
+                             extra_aggs=[F.count("*").alias("events")])
 
 
 def approx_users_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,8 +196,7 @@ def approx_users_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = with_user_key(with_app_name(
         _events(spark, base_dir).select("appid", "appname", *ID_COLUMNS),
         load_app_dict(read_table(spark, base_dir, APP_DICT_LINES))))
-    return ev.groupBy("app_name").agg(
-        F.approx_count_distinct("user_key", SKETCH_RSD).cast("long").alias("users_est"))
+    return distinct_estimate(ev.select("app_name", "user_key"), ["app_name"], "user_key")
 
 
 def approx_winprice_quantiles(spark: SparkSession, base_dir: str,

@@ -9,10 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.session import work_path
 
 HISTORY_COLUMNS = ["user_key", "day", "tags"]
+HISTORY_SCHEMA = T.StructType([T.StructField("user_key", T.StringType()),
+                               T.StructField("tags", T.StringType()),
+                               T.StructField("day", T.StringType())])
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned history with ``day`` kept as text (not inferred as a date)."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def merge_day_profiles(history: DataFrame, profiles: DataFrame, day: str) -> DataFrame:
@@ -49,8 +58,7 @@ def store_day_profiles(spark: SparkSession, profiles: DataFrame, day: str, histo
     the table unchanged."""
     new = profiles.select("user_key", "tags")
     if path_exists(spark, history_path):
-        old_day = (spark.read.parquet(history_path).where(F.col("day") == F.lit(day))
-                   .select("user_key", "day", "tags"))
+        old_day = read_history(spark, history_path).where(F.col("day") == F.lit(day))
         day_rows = merge_day_profiles(old_day, new, day)
     else:
         day_rows = new.select("user_key", F.lit(day).alias("day"), "tags")
