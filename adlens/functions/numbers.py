@@ -21,8 +21,9 @@ def int_or_null(c: Column) -> Column:
 
 
 def double_or_null(c: Column) -> Column:
-    core = F.regexp_replace(F.regexp_replace(c, rf"^{_PAD}|{_PAD}$", ""), "[dDfF]$", "")
-    return F.when(c.rlike(DOUBLE_PATTERN), core.try_cast("double"))
+    # Spark's string-to-double cast already trims characters up to U+0020 and accepts a
+    # d/f suffix; the pattern rules out the other forms it would take (NaN, Infinity).
+    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 
 
 def parse_int(c: Column) -> Column:

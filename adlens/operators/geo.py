@@ -16,24 +16,32 @@ LAT_MIN, LAT_MAX = 3.0, 54.0
 CELL_PRECISION = 8
 
 
+def in_box(lon: Column, lat: Column) -> Column:
+    return lon.between(LONG_MIN, LONG_MAX) & lat.between(LAT_MIN, LAT_MAX)
+
+
 def is_located(long_col: Column | None = None, lat_col: Column | None = None) -> Column:
     lon = parse_double(F.col("long") if long_col is None else long_col)
     lat = parse_double(F.col("lat") if lat_col is None else lat_col)
-    return lon.between(LONG_MIN, LONG_MAX) & lat.between(LAT_MIN, LAT_MAX)
+    return in_box(lon, lat)
 
 
 def with_cell(df: DataFrame, out: str = "geohash", long_col: str = "long",
-              lat_col: str = "lat") -> DataFrame:
-    """Add the geohash cell of the coordinate texts ``long_col`` / ``lat_col``."""
+              lat_col: str = "lat", located_only: bool = False) -> DataFrame:
+    """Add the geohash cell of the coordinate texts ``long_col`` / ``lat_col``.
+
+    The texts are parsed once; with ``located_only`` the cell is null outside the box."""
     parsed = (df.withColumn("__lon", parse_double(F.col(long_col)))
               .withColumn("__lat", parse_double(F.col(lat_col))))
-    return with_geohash(parsed, F.col("__lat"), F.col("__lon"), out, CELL_PRECISION) \
-        .drop("__lon", "__lat")
+    out_df = with_geohash(parsed, F.col("__lat"), F.col("__lon"), out, CELL_PRECISION)
+    if located_only:
+        out_df = out_df.withColumn(out, F.when(in_box(F.col("__lon"), F.col("__lat")), F.col(out)))
+    return out_df.drop("__lon", "__lat")
 
 
 def located_cells(events: DataFrame) -> DataFrame:
     """Located events with their ``geohash`` cell."""
-    return with_cell(events.where(is_located()))
+    return with_cell(events, located_only=True).where(F.col("geohash").isNotNull())
 
 
 def point_geohashes(events: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ Seven tag families turn an identified event into weight-1 tags:
 * ``business_area``  for located events, each cached area name of the event's geohash
   cell plus the whole cached text once more
 
-All families but ``business_area`` are computed in one projection that builds an
-array of tags per event and explodes it once. Business areas are pre-summed per
-(user, cell) before the join with the cache, so the join moves one row per cell
-and user instead of one per event.
+All families are computed in one projection that builds an array of tag entries
+per event and explodes it once, so the events are scanned once. Device entries
+are resolved after the explode by one broadcast lookup; keyword entries are
+checked against the stop words by one anti join. A located event adds one *cell*
+entry; entries are summed per (user, tag or cell) before cells are expanded
+through the area cache, so that join moves one row per user and cell instead of
+one per event.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import not_blank, not_empty, or_empty, utf16_length
 from adlens.operators.apps import with_app_name
-from adlens.operators.geo import located_cells
+from adlens.operators.geo import with_cell
 from adlens.operators.identity import with_user_key
 from adlens.operators.lookup import small_side
 from adlens.sources.dictionaries import DEVICE_FALLBACK_KEYS
@@ -60,14 +63,33 @@ def device_fallbacks(device_dict: DataFrame) -> dict[str, str]:
     return found
 
 
+def _entry(tag: Column | None = None, word: Column | None = None, lookup: Column | None = None,
+           fallback: Column | None = None, cell: bool = False) -> Column:
+    def text(c: Column | None) -> Column:
+        return F.lit(None).cast("string") if c is None else c
+    return F.struct(text(tag).alias("tag"), text(word).alias("word"), text(lookup).alias("lookup"),
+                    text(fallback).alias("fallback"), F.lit(cell).alias("is_cell"))
+
+
 def _tag(text: Column) -> Column:
-    return F.struct(text.alias("tag"), F.lit(None).cast("string").alias("word"))
+    return _entry(tag=text)
+
+
+def _lookup(key: Column, fallback: str) -> Column:
+    """A device tag to be resolved after the explode: the dictionary tag of ``key``,
+    else the tag of the ``fallback`` key."""
+    return _entry(lookup=key, fallback=F.lit(fallback))
+
+
+def _cell_entry() -> list[Column]:
+    return [F.when(F.col("__cell").isNotNull(), _entry(tag=F.col("__cell"), cell=True))]
 
 
 def _ad_slot_tags() -> list[Column]:
     t = F.col("adspacetype")
     return [
-        F.when(t > 0, _tag(F.format_string("LC%02d", t))),
+        F.when(t > 0, _tag(F.concat(F.when(t < 10, F.lit("LC0")).otherwise(F.lit("LC")),
+                                    t.cast("string")))),
         F.when(not_blank(F.col("adspacetypename")),
                _tag(F.concat(F.lit("LN"), F.col("adspacetypename")))),
     ]
@@ -89,7 +111,9 @@ def _area_tags() -> list[Column]:
 
 
 def _device_tags() -> list[Column]:
-    return [_tag(F.col("__os_tag")), _tag(F.col("__net_tag")), _tag(F.col("__isp_tag"))]
+    return [_lookup(F.col("client").cast("string"), "4"),
+            _lookup(F.col("networkmannername"), "NETWORKOTHER"),
+            _lookup(F.col("ispname"), "OPERATOROTHER")]
 
 
 def keyword_tokens() -> Column:
@@ -99,25 +123,21 @@ def keyword_tokens() -> Column:
 
 
 def _keyword_tags() -> Column:
-    return F.transform(keyword_tokens(),
-                       lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"), w.alias("word")))
+    return F.transform(keyword_tokens(), lambda w: _entry(tag=F.concat(F.lit("K"), w), word=w))
 
 
-def with_device_tags(events: DataFrame, device_dict: DataFrame) -> DataFrame:
-    """Add the OS, network and carrier tags through three lookups of the device dictionary."""
+def resolve_device_tags(rows: DataFrame, device_dict: DataFrame) -> DataFrame:
+    """Fill ``tag`` of exploded lookup rows from the device dictionary, with fallbacks.
+
+    One broadcast join serves all three lookups (OS, network, carrier); rows that
+    are not lookups pass through with a null key."""
     fb = device_fallbacks(device_dict)
-    d = small_side(device_dict.select("key", "tag"))
-    out = events
-    for name, key, fallback in [
-        ("__os_tag", F.col("client").cast("string"), "4"),
-        ("__net_tag", F.col("networkmannername"), "NETWORKOTHER"),
-        ("__isp_tag", F.col("ispname"), "OPERATOROTHER"),
-    ]:
-        look = d.select(F.col("key").alias(f"{name}_k"), F.col("tag").alias(f"{name}_v"))
-        out = (out.join(look, key == F.col(f"{name}_k"), "left")
-               .withColumn(name, F.coalesce(F.col(f"{name}_v"), F.lit(fb[fallback])))
-               .drop(f"{name}_k", f"{name}_v"))
-    return out
+    d = small_side(device_dict.select(F.col("key").alias("__key"), F.col("tag").alias("__hit")))
+    fallback = F.create_map(*[x for k, v in fb.items() for x in (F.lit(k), F.lit(v))])
+    joined = rows.join(d, rows["lookup"] == d["__key"], "left")
+    resolved = F.when(F.col("lookup").isNull() & F.col("fallback").isNull(), F.col("tag")) \
+        .otherwise(F.coalesce(F.col("__hit"), fallback[F.col("fallback")]))
+    return joined.withColumn("tag", resolved).drop("__key", "__hit")
 
 
 def _needed_columns(families: Iterable[str]) -> list[str]:
@@ -131,70 +151,80 @@ def _needed_columns(families: Iterable[str]) -> list[str]:
     return out
 
 
-def event_tag_rows(events: DataFrame, inputs: TagInputs,
-                   families: Iterable[str] = ALL_FAMILIES,
-                   key: str = "user_key", presum_cells: bool = True) -> DataFrame:
-    """Tags of identified events as ``(key, tag, weight)`` rows, not yet summed.
+def event_tag_entries(events: DataFrame, inputs: TagInputs,
+                      families: Iterable[str] = ALL_FAMILIES,
+                      key: str = "user_key") -> DataFrame:
+    """One row per emitted tag of each identified event: ``(key, tag, is_cell)``.
 
-    ``events`` must already carry ``key``; rows with a null key are skipped. With
-    ``presum_cells`` business-area lookups are summed per (key, cell) first; a
-    streaming query, which cannot join after an aggregate, turns it off."""
+    Rows with ``is_cell`` carry a located event's geohash cell in ``tag``; they
+    become business-area tags in :func:`expand_cells`."""
     families = list(families)
     unknown = set(families) - set(ALL_FAMILIES)
     if unknown:
         raise ValueError(f"unknown tag families: {sorted(unknown)}")
-    base = events.where(F.col(key).isNotNull())
-    parts: list[DataFrame] = []
-
-    simple = [f for f in families if f != "business_area"]
-    if simple:
-        ev = base.select(key, *sorted(set(_needed_columns(simple))))
-        if "app" in simple:
-            ev = with_app_name(ev, inputs.app_dict)
-        if "device" in simple:
-            ev = with_device_tags(ev, inputs.device_dict)
-        fixed: list[Column] = []
-        builders = {"ad_slot": _ad_slot_tags, "app": _app_tags, "channel": _channel_tags,
-                    "device": _device_tags, "area": _area_tags}
-        for f in simple:
-            if f in builders:
-                fixed += builders[f]()
-        arrays = [F.array_compact(F.array(*fixed))] if fixed else []
-        if "keyword" in simple:
-            arrays.append(_keyword_tags())
-        tags = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-        exploded = ev.select(key, F.explode(tags).alias("t")).select(key, "t.tag", "t.word")
-        if "keyword" in simple:
-            stop = small_side(inputs.stopwords.select(F.col("word").alias("__stop")))
-            exploded = exploded.join(stop, exploded["word"] == stop["__stop"], "left_anti")
-        parts.append(exploded.select(key, "tag", F.lit(1).cast("long").alias("weight")))
-
+    ev = events.where(F.col(key).isNotNull()).select(key, *sorted(set(_needed_columns(families))))
+    if "app" in families:
+        ev = with_app_name(ev, inputs.app_dict)
     if "business_area" in families:
-        parts.append(business_area_rows(base, inputs.area_cache, key, presum_cells))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ev = with_cell(ev, out="__cell", located_only=True)
+    builders = {"ad_slot": _ad_slot_tags, "app": _app_tags, "channel": _channel_tags,
+                "device": _device_tags, "area": _area_tags, "business_area": _cell_entry}
+    fixed: list[Column] = []
+    for f in families:
+        if f in builders:
+            fixed += builders[f]()
+    arrays = [F.array_compact(F.array(*fixed))] if fixed else []
+    if "keyword" in families:
+        arrays.append(_keyword_tags())
+    tags = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    rows = ev.select(key, F.explode(tags).alias("t")).select(
+        key, "t.tag", "t.word", "t.lookup", "t.fallback", "t.is_cell")
+    if "device" in families:
+        rows = resolve_device_tags(rows, inputs.device_dict)
+    if "keyword" in families:
+        stop = small_side(inputs.stopwords.select(F.col("word").alias("__stop")))
+        rows = rows.join(stop, rows["word"] == stop["__stop"], "left_anti")
+    return rows.select(key, "tag", "is_cell")
+
+
+def expand_cells(rows: DataFrame, area_cache: DataFrame, key: str = "user_key") -> DataFrame:
+    """Turn the cell rows of ``(key, tag, is_cell, weight)`` into business-area tags.
+
+    A cell becomes each non-blank comma-separated cached name plus the whole cached
+    text once more; absent or '' entries give nothing. Other rows pass through.
+    The lookup is one left join on a key that is the cell for cell rows and a
+    per-row text that matches no cell otherwise, so no rows pile up on a null key
+    if the cache is too large to broadcast."""
+    names = F.filter(F.split(F.col("areas"), ",", -1), lambda x: not_blank(x))
+    cache = small_side(area_cache.where(F.col("areas") != F.lit(""))
+                       .select(F.col("geohash").alias("__cell"),
+                               F.explode(F.concat(names, F.array(F.col("areas")))).alias("__area")))
+    join_key = F.when(F.col("is_cell"), F.col("tag")).otherwise(
+        F.concat(F.lit("\u0000"), F.col(key), F.lit("\u0000"), F.col("tag")))
+    joined = rows.withColumn("__jk", join_key).join(cache, F.col("__jk") == cache["__cell"], "left")
+    return (joined.where(~F.col("is_cell") | F.col("__cell").isNotNull())
+            .select(key, F.when(F.col("is_cell"), F.col("__area")).otherwise(F.col("tag")).alias("tag"),
+                    "weight"))
 
 
-def business_area_rows(events: DataFrame, area_cache: DataFrame, key: str = "user_key",
-                       presum_cells: bool = True) -> DataFrame:
-    """``(key, tag, weight)`` from the cached areas of each located event's cell.
+def event_tag_rows(events: DataFrame, inputs: TagInputs,
+                   families: Iterable[str] = ALL_FAMILIES,
+                   key: str = "user_key", presum_cells: bool = True) -> DataFrame:
+    """``(key, tag, weight)`` rows of identified events, ready to be summed.
 
-    Each non-blank comma-separated name is a tag, and the whole cached text is one
-    more; absent or '' cache entries give nothing."""
-    cells = located_cells(events.select(key, "long", "lat"))
+    With ``presum_cells`` all entries are first summed per (key, tag, is_cell), so
+    the area-cache lookup sees one row per user and cell rather than one per event.
+    A streaming query, which cannot join after an aggregate, turns it off and
+    looks up each event's cell directly."""
+    families = list(families)
+    entries = event_tag_entries(events, inputs, families, key)
+    if "business_area" not in families:
+        return entries.select(key, "tag", F.lit(1).cast("long").alias("weight"))
     if presum_cells:
-        cells = cells.groupBy(key, "geohash").agg(F.count("*").alias("n"))
+        rows = entries.groupBy(key, "tag", "is_cell").agg(F.count("*").alias("weight"))
     else:
-        cells = cells.select(key, "geohash", F.lit(1).cast("long").alias("n"))
-    cache = small_side(area_cache.where(F.col("areas") != F.lit(""))
-                       .select(F.col("geohash").alias("__cell"), "areas"))
-    hits = cells.join(cache, cells["geohash"] == cache["__cell"], "inner")
-    names = F.filter(F.split(F.col("areas"), ",", -1), lambda s: not_blank(s))
-    tags = F.concat(names, F.array(F.col("areas")))
-    return hits.select(key, F.explode(tags).alias("tag"), F.col("n").alias("weight"))
+        rows = entries.withColumn("weight", F.lit(1).cast("long"))
+    return expand_cells(rows, inputs.area_cache, key)
 
 
 def sum_tags(rows: DataFrame, key: str = "user_key") -> DataFrame:

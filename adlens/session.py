@@ -20,7 +20,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

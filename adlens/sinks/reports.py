@@ -39,10 +39,18 @@ def write_kpi_text(report: DataFrame, key: str, path: str, single_file: bool = F
     write_text(kpi_text_lines(report, key), path, single_file)
 
 
-def write_partitioned_json(report: DataFrame, keys: Sequence[str], path: str) -> None:
-    """JSON lines in one folder per key combination, one file per folder, replacing ``path``."""
-    (report.repartition(*[F.col(k) for k in keys])
-     .write.mode("overwrite").partitionBy(*keys).json(path))
+def write_partitioned_json(report: DataFrame, keys: Sequence[str], path: str,
+                           tasks: int | None = None) -> None:
+    """JSON lines in one folder per key combination, one file per folder, replacing ``path``.
+
+    Rows are spread over ``tasks`` writers (the shuffle-partition count by default)
+    by a hash of the keys, so each folder still gets one file. Hashing an explicit
+    expression keeps the planner from reusing the report's own (coalescible)
+    partitioning, which would leave one task writing every folder in turn."""
+    n = tasks or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (report.repartition(n, F.xxhash64(*[F.col(k) for k in keys]))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*keys).json(path))
 
 
 def read_partitioned_json(spark: SparkSession, path: str, schema: T.StructType,
