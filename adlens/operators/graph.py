@@ -42,12 +42,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the smallest ID of that node's neighbourhood."""
+    """Link every neighbour larger than a node to the smallest ID of that node's neighbourhood.
+
+    Repeated links are left in; the small-star step that always follows removes them."""
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     m = sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     return (sym.where(F.col("v") > F.col("u")).join(m, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+            .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
