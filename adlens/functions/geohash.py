@@ -67,13 +67,12 @@ def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
     total = 5 * precision
     lon_bits = (total + 1) // 2
     lat_bits = total // 2
-    t = df.withColumn("__gh_x", _step(lon, -180.0, 180.0, lon_bits)) \
-          .withColumn("__gh_y", _step(lat, -90.0, 90.0, lat_bits))
+    t = df.withColumns({"__gh_x": _step(lon, -180.0, 180.0, lon_bits),
+                        "__gh_y": _step(lat, -90.0, 90.0, lat_bits)})
     for shift, mask in _SPREAD_STEPS:
-        t = t.withColumn("__gh_x", F.col("__gh_x").bitwiseOR(F.shiftleft("__gh_x", shift))
-                         .bitwiseAND(F.lit(mask)))
-        t = t.withColumn("__gh_y", F.col("__gh_y").bitwiseOR(F.shiftleft("__gh_y", shift))
-                         .bitwiseAND(F.lit(mask)))
+        t = t.withColumns({
+            c: F.col(c).bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask))
+            for c in ("__gh_x", "__gh_y")})
     if lon_bits == lat_bits:
         code = F.shiftleft("__gh_x", 1).bitwiseOR(F.col("__gh_y"))
     else:

@@ -22,7 +22,7 @@ one per event.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -187,18 +187,20 @@ def event_tag_entries(events: DataFrame, inputs: TagInputs,
     return rows.select(key, "tag", "is_cell")
 
 
-def expand_cells(rows: DataFrame, area_cache: DataFrame, key: str = "user_key") -> DataFrame:
+def expand_cells(rows: DataFrame, area_cache: DataFrame, key: str = "user_key",
+                 include_joined: bool = True) -> DataFrame:
     """Turn the cell rows of ``(key, tag, is_cell, weight)`` into business-area tags.
 
-    A cell becomes each non-blank comma-separated cached name plus the whole cached
-    text once more; absent or '' entries give nothing. Other rows pass through.
+    A cell becomes each non-blank comma-separated cached name plus, with
+    ``include_joined``, the whole cached text once more (so a single area counts
+    twice); absent or '' entries give nothing. Other rows pass through.
     The lookup is one left join on a key that is the cell for cell rows and a
     per-row text that matches no cell otherwise, so no rows pile up on a null key
     if the cache is too large to broadcast."""
     names = F.filter(F.split(F.col("areas"), ",", -1), lambda x: not_blank(x))
+    area_tags = F.concat(names, F.array(F.col("areas"))) if include_joined else names
     cache = small_side(area_cache.where(F.col("areas") != F.lit(""))
-                       .select(F.col("geohash").alias("__cell"),
-                               F.explode(F.concat(names, F.array(F.col("areas")))).alias("__area")))
+                       .select(F.col("geohash").alias("__cell"), F.explode(area_tags).alias("__area")))
     join_key = F.when(F.col("is_cell"), F.col("tag")).otherwise(
         F.concat(F.lit("\u0000"), F.col(key), F.lit("\u0000"), F.col("tag")))
     joined = rows.withColumn("__jk", join_key).join(cache, F.col("__jk") == cache["__cell"], "left")
@@ -209,22 +211,32 @@ def expand_cells(rows: DataFrame, area_cache: DataFrame, key: str = "user_key")
 
 def event_tag_rows(events: DataFrame, inputs: TagInputs,
                    families: Iterable[str] = ALL_FAMILIES,
-                   key: str = "user_key", presum_cells: bool = True) -> DataFrame:
+                   key: str = "user_key", presum_cells: bool = True,
+                   include_joined: bool = True,
+                   extra_taggers: Sequence[Callable[[DataFrame], DataFrame]] = ()) -> DataFrame:
     """``(key, tag, weight)`` rows of identified events, ready to be summed.
 
     With ``presum_cells`` all entries are first summed per (key, tag, is_cell), so
     the area-cache lookup sees one row per user and cell rather than one per event.
     A streaming query, which cannot join after an aggregate, turns it off and
-    looks up each event's cell directly."""
+    looks up each event's cell directly.
+
+    ``extra_taggers`` are further tag families: each maps the identified events
+    (with ``key``) to ``(key, tag, weight)`` rows, which are added unchanged."""
     families = list(families)
     entries = event_tag_entries(events, inputs, families, key)
     if "business_area" not in families:
-        return entries.select(key, "tag", F.lit(1).cast("long").alias("weight"))
-    if presum_cells:
-        rows = entries.groupBy(key, "tag", "is_cell").agg(F.count("*").alias("weight"))
+        out = entries.select(key, "tag", F.lit(1).cast("long").alias("weight"))
     else:
-        rows = entries.withColumn("weight", F.lit(1).cast("long"))
-    return expand_cells(rows, inputs.area_cache, key)
+        if presum_cells:
+            rows = entries.groupBy(key, "tag", "is_cell").agg(F.count("*").alias("weight"))
+        else:
+            rows = entries.withColumn("weight", F.lit(1).cast("long"))
+        out = expand_cells(rows, inputs.area_cache, key, include_joined)
+    identified = events.where(F.col(key).isNotNull())
+    for tagger in extra_taggers:
+        out = out.unionByName(tagger(identified).select(key, "tag", F.col("weight").cast("long")))
+    return out
 
 
 def sum_tags(rows: DataFrame, key: str = "user_key") -> DataFrame:

@@ -47,3 +47,27 @@ def test_query_matches_sql(spark, request, name, which):
     got = QUERIES[name](spark, base)
     want = rows_of_duck(duck_views(base), load_sql(name))
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_extension_points(spark):
+    from pyspark.sql import functions as F
+    from adlens.operators.identity import with_user_key
+    from adlens.operators.tags import TagInputs, event_tag_rows, sum_tags
+    from adlens.schema import BID_EVENT_SCHEMA
+    rows = []
+    for imei, title in [("a", "x"), ("a", "y"), ("b", "x")]:
+        r = {f.name: None for f in BID_EVENT_SCHEMA.fields}
+        r.update(imei=imei, title=title, long="116.310003", lat="39.991957")
+        rows.append(r)
+    ev = with_user_key(spark.createDataFrame(rows, BID_EVENT_SCHEMA))
+    cache = spark.createDataFrame([("wx4ew8q6", "North")], "geohash string, areas string")
+    title_tagger = lambda df: df.select("user_key", F.concat(F.lit("T"), "title").alias("tag"),
+                                        F.lit(1).alias("weight"))
+    got = {(r[0], r[1], r[2]) for r in sum_tags(event_tag_rows(
+        ev, TagInputs(area_cache=cache), ["business_area"], include_joined=False,
+        extra_taggers=[title_tagger])).collect()}
+    assert got == {("IM: a", "North", 2), ("IM: b", "North", 1), ("IM: a", "Tx", 1),
+                   ("IM: a", "Ty", 1), ("IM: b", "Tx", 1)}
+    joined = {(r[0], r[1], r[2]) for r in sum_tags(event_tag_rows(
+        ev, TagInputs(area_cache=cache), ["business_area"])).collect()}
+    assert joined == {("IM: a", "North", 4), ("IM: b", "North", 2)}
