@@ -71,7 +71,8 @@ def _fit_score(rows: DataFrame, features: list, label: str, key_cols: list[str],
         evaluator = MulticlassClassificationEvaluator(
             labelCol=label, probabilityCol="__prob", predictionCol="__pred", metricName="logLoss")
         model = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                     trainRatio=0.75, seed=11).fit(train).bestModel
+                                     trainRatio=0.75, seed=11,
+                                     parallelism=len(REG_GRID)).fit(train).bestModel
     else:
         model = pipeline.copy({lr.regParam: reg}).fit(train)
     scored = model.transform(data.where(F.col("__test")))
@@ -140,9 +141,13 @@ def click_through_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _tag_vectors(profiles: DataFrame, k: int = 50) -> DataFrame:
-    """Users with TF-IDF vectors of their ``k`` heaviest tags, normalised to unit length."""
+    """Users with TF-IDF vectors of their ``k`` heaviest tags, normalised to unit length.
+
+    The per-user tag lists are checkpointed once; fitting the weights and every
+    k-means pass then read that copy instead of rebuilding the profiles."""
     tf = HashingTF(inputCol="user_tags", outputCol="__tf", numFeatures=1 << 14)
-    users = tf.transform(_top_user_tags(profiles, k))
+    checkpoint_root(profiles.sparkSession)
+    users = tf.transform(_top_user_tags(profiles, k).checkpoint())
     idf = IDF(inputCol="__tf", outputCol="__tfidf").fit(users)
     return Normalizer(inputCol="__tfidf", outputCol="features").transform(idf.transform(users))
 
@@ -192,7 +197,9 @@ def lookalike_audience(spark: SparkSession, base_dir: str, seed_tag: str | None
                        top: int = 100) -> DataFrame:
     """The ``top`` users most similar to the users carrying ``seed_tag`` (by default
     the app tag with the most users)."""
-    profiles = user_profiles(spark, base_dir)
+    # Read three times below (seed choice, seed mean, scores): built once.
+    checkpoint_root(spark)
+    profiles = user_profiles(spark, base_dir).checkpoint()
     if seed_tag is None:
         tag_rows = most_common_app_tag(profiles).collect()
         if not tag_rows:
