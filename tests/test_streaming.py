@@ -67,3 +67,17 @@ def test_stream_restart_equals_batch(spark, sf_dir, job, batch):
                   "identity_components": identity}[batch]
         want = getattr(module, batch)(spark, sf_dir)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
+
+
+def test_stream_profiles_refresh_day_history(spark, sf_dir):
+    from adlens.operators.tags import serialize_profiles
+    from adlens.sinks.history import read_history
+    root, files = split_copy(sf_dir, 3)
+    events_dir = os.path.join(root, "bid_events.parquet")
+    work = tempfile.mkdtemp(prefix="adlens-stream-hist-")
+    out, ckpt, hist = (os.path.join(work, n) for n in ("out", "ckpt", "history"))
+    publish(files, 3, events_dir)
+    got = jobs.stream_user_profiles(spark, root, out=out, checkpoint=ckpt, history=hist,
+                                    day="2026-12-08", max_files_per_trigger=1)
+    stored = read_history(spark, hist).select("user_key", "tags")
+    assert_same_rows(rows_of_spark(stored), rows_of_spark(serialize_profiles(got)))
