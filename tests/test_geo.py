@@ -17,7 +17,7 @@ from conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
 
 
 def bisect_geohash(lat: float, lon: float, precision: int = 8) -> str:
-    """Reference geohash by interval halving, the textbook definition."""
+    """Geohash by interval halving, the textbook definition."""
     lo = [-180.0, -90.0]
     hi = [180.0, 90.0]
     bits = []
