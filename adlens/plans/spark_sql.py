@@ -1,0 +1,56 @@
+"""Spark SQL forms of two reports, over the event table exposed as the view ``ad``.
+
+They plan to the same pruned scan and hash aggregate as their DataFrame forms in
+``plans.reports`` and return the same rows; they exist for teams that keep
+reports as SQL text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adlens.sources.tables import BID_EVENTS, scan_ad_events, table_path
+
+# Events per province and city, ordered by province then city.
+REGION_COUNTS_SPARK_SQL = """
+SELECT count(*) AS ct,
+       coalesce(provincename, '') AS provincename,
+       coalesce(cityname, '') AS cityname
+FROM ad
+GROUP BY coalesce(provincename, ''), coalesce(cityname, '')
+ORDER BY provincename, cityname
+"""
+
+# The looser-rule funnel measures per province and city.
+LOOSE_FUNNEL_SPARK_SQL = """
+WITH e AS (
+  SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
+         coalesce(requestmode, 0) AS mode, coalesce(processnode, 0) AS node,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AS billed,
+         coalesce(isbid, 0) = 1 AS bid, coalesce(iswin, 0) = 1 AS won,
+         coalesce(adorderid, 0) <> 0 AS ordered,
+         coalesce(winprice, 0D) AS winprice, coalesce(adpayment, 0D) AS adpayment
+  FROM ad)
+SELECT provincename, cityname,
+       count_if(mode = 1 AND node >= 1) AS request_num_total,
+       count_if(mode = 1 AND node >= 2) AS request_num_valid,
+       count_if(mode = 1 AND node = 3) AS request_num_ad,
+       count_if(mode = 2 AND billed) AS ad_num_show,
+       count_if(mode = 3 AND billed) AS ad_num_click,
+       count_if(billed AND bid) AS bid_num_participate,
+       count_if(billed AND won AND ordered) AS bid_num_success,
+       coalesce(sum(CASE WHEN billed AND won THEN winprice END), 0D) / 1000 AS ad_cost,
+       coalesce(sum(CASE WHEN billed AND won THEN adpayment END), 0D) / 1000 AS ad_payment
+FROM e
+GROUP BY provincename, cityname
+"""
+
+
+def region_event_counts_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    scan_ad_events(spark, table_path(base_dir, BID_EVENTS))
+    return spark.sql(REGION_COUNTS_SPARK_SQL)
+
+
+def kpi_by_region_loose_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    scan_ad_events(spark, table_path(base_dir, BID_EVENTS))
+    return spark.sql(LOOSE_FUNNEL_SPARK_SQL)

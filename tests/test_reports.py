@@ -44,3 +44,14 @@ def test_region_event_counts_ordered(spark, sf_dir):
     keys = [(r[1], r[2]) for r in got]
     assert keys == sorted(keys)
     assert_same_rows(got, want, ordered=False)
+
+
+def test_spark_sql_forms_agree(spark, sf_dir):
+    from adlens.plans import spark_sql
+    a = rows_of_spark(spark_sql.region_event_counts_sql(spark, sf_dir))
+    b = rows_of_spark(reports.region_event_counts(spark, sf_dir))
+    assert a == b
+    loose = spark_sql.kpi_by_region_loose_sql(spark, sf_dir)
+    frame = reports.kpi_by_region_report(spark.read.parquet(f"{sf_dir}/bid_events.parquet"), "sql")
+    assert_same_rows(rows_of_spark(loose), rows_of_spark(frame.select(*loose.columns)))
+    assert dict(loose.dtypes) == dict(frame.dtypes)
