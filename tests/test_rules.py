@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from adlens.operators.funnel import MEASURES, funnel_flags
 from adlens.operators.identity import all_user_ids, primary_user_ids

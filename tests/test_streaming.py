@@ -58,7 +58,6 @@ def test_stream_restart_equals_batch(spark, sf_dir, job, batch):
     fn(spark, root, out=out, checkpoint=ckpt, max_files_per_trigger=1)
     got = fn(spark, root, out=out, checkpoint=ckpt, max_files_per_trigger=1)
     if batch is None:
-        from pyspark.sql import functions as F
         from adlens.operators.funnel import funnel_report
         ev = spark.read.parquet(os.path.join(sf_dir, "bid_events.parquet"))
         want = funnel_report(ev, [jobs.hour_key()])
