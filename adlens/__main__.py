@@ -2,7 +2,7 @@
 
     python -m adlens list
     python -m adlens run kpi_by_region --base /data/adlog --out /reports/kpi_by_region
-    spark-submit --master yarn -m adlens run user_profiles --base /data/adlog --format show
+    spark-submit --master yarn --py-files adlens.zip adlens/__main__.py run user_profiles --base /data/adlog
 
 ``--out`` writes Snappy Parquet (or ``--format json``); without it the first rows
 are shown. The session's ``spark.checkpoint.dir`` is used for checkpoints and
