@@ -55,3 +55,24 @@ def test_spark_sql_forms_agree(spark, sf_dir):
     frame = reports.kpi_by_region_report(spark.read.parquet(f"{sf_dir}/bid_events.parquet"), "sql")
     assert_same_rows(rows_of_spark(loose), rows_of_spark(frame.select(*loose.columns)))
     assert dict(loose.dtypes) == dict(frame.dtypes)
+
+
+def test_every_grouping_has_the_same_grand_totals(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from adlens.operators.funnel import MEASURES
+    total = reports.kpi_totals(spark, odd_dir).collect()[0]
+    for fn in [reports.kpi_by_region, reports.kpi_by_carrier, reports.kpi_by_network,
+               reports.kpi_by_device_type, reports.kpi_by_os, reports.kpi_by_app_all,
+               reports.kpi_by_channel, reports.kpi_by_day]:
+        sums = fn(spark, odd_dir).agg(*[F.sum(m).alias(m) for m in MEASURES]).collect()[0]
+        for m in MEASURES:
+            assert abs(sums[m] - total[m]) <= 1e-6 * max(1.0, abs(total[m])), (fn.__name__, m)
+
+
+def test_partitioning_changes_nothing(spark, odd_dir):
+    from adlens.operators.funnel import exact_key, funnel_report
+    ev = spark.read.parquet(f"{odd_dir}/bid_events.parquet")
+    keys = [exact_key("provincename"), exact_key("cityname")]
+    a = rows_of_spark(funnel_report(ev, keys))
+    b = rows_of_spark(funnel_report(ev.repartition(13, "sessionid"), keys))
+    assert_same_rows(a, b)
