@@ -15,8 +15,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
-def small_side(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its estimated size is within ``limit``;
     otherwise unchanged, so the join shuffles both sides (and adaptive execution
-    may still pick a broadcast from runtime sizes)."""
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+    may still pick a broadcast from runtime sizes). ``limit`` defaults to
+    ``DEFAULT_BROADCAST_LIMIT``."""
+    bound = DEFAULT_BROADCAST_LIMIT if limit is None else limit
+    return F.broadcast(df) if estimated_bytes(df) <= bound else df

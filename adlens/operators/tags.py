@@ -126,15 +126,26 @@ def _keyword_tags() -> Column:
     return F.transform(keyword_tokens(), lambda w: _entry(tag=F.concat(F.lit("K"), w), word=w))
 
 
-def resolve_device_tags(rows: DataFrame, device_dict: DataFrame) -> DataFrame:
+def spread_key(value: Column, *row_cols: str) -> Column:
+    """A join key that is ``value`` where set, and otherwise a text built from the row
+    that starts with NUL and so matches no dictionary entry.
+
+    Rows that take no part in a lookup then spread over the shuffle instead of all
+    hashing to the partition of a null key, should the dictionary be too large to
+    broadcast."""
+    return F.coalesce(value, F.concat_ws("\u0000", F.lit(""), *[F.col(c) for c in row_cols]))
+
+
+def resolve_device_tags(rows: DataFrame, device_dict: DataFrame, key: str = "user_key") -> DataFrame:
     """Fill ``tag`` of exploded lookup rows from the device dictionary, with fallbacks.
 
-    One broadcast join serves all three lookups (OS, network, carrier); rows that
-    are not lookups pass through with a null key."""
+    One join serves all three lookups (OS, network, carrier); rows that are not
+    lookups pass through."""
     fb = device_fallbacks(device_dict)
     d = small_side(device_dict.select(F.col("key").alias("__key"), F.col("tag").alias("__hit")))
     fallback = F.create_map(*[x for k, v in fb.items() for x in (F.lit(k), F.lit(v))])
-    joined = rows.join(d, rows["lookup"] == d["__key"], "left")
+    join_key = spread_key(F.col("lookup"), key, "tag", "fallback")
+    joined = rows.join(d, join_key == d["__key"], "left")
     resolved = F.when(F.col("lookup").isNull() & F.col("fallback").isNull(), F.col("tag")) \
         .otherwise(F.coalesce(F.col("__hit"), fallback[F.col("fallback")]))
     return joined.withColumn("tag", resolved).drop("__key", "__hit")
@@ -180,10 +191,10 @@ def event_tag_entries(events: DataFrame, inputs: TagInputs,
     rows = ev.select(key, F.explode(tags).alias("t")).select(
         key, "t.tag", "t.word", "t.lookup", "t.fallback", "t.is_cell")
     if "device" in families:
-        rows = resolve_device_tags(rows, inputs.device_dict)
+        rows = resolve_device_tags(rows, inputs.device_dict, key)
     if "keyword" in families:
         stop = small_side(inputs.stopwords.select(F.col("word").alias("__stop")))
-        rows = rows.join(stop, rows["word"] == stop["__stop"], "left_anti")
+        rows = rows.join(stop, spread_key(F.col("word"), key, "tag") == stop["__stop"], "left_anti")
     return rows.select(key, "tag", "is_cell")
 
 
@@ -201,8 +212,7 @@ def expand_cells(rows: DataFrame, area_cache: DataFrame, key: str = "user_key",
     area_tags = F.concat(names, F.array(F.col("areas"))) if include_joined else names
     cache = small_side(area_cache.where(F.col("areas") != F.lit(""))
                        .select(F.col("geohash").alias("__cell"), F.explode(area_tags).alias("__area")))
-    join_key = F.when(F.col("is_cell"), F.col("tag")).otherwise(
-        F.concat(F.lit("\u0000"), F.col(key), F.lit("\u0000"), F.col("tag")))
+    join_key = spread_key(F.when(F.col("is_cell"), F.col("tag")), key, "tag")
     joined = rows.withColumn("__jk", join_key).join(cache, F.col("__jk") == cache["__cell"], "left")
     return (joined.where(~F.col("is_cell") | F.col("__cell").isNotNull())
             .select(key, F.when(F.col("is_cell"), F.col("__area")).otherwise(F.col("tag")).alias("tag"),

@@ -42,3 +42,20 @@ def test_unified_profiles_have_no_python_nodes(spark, sf_dir):
     text = plan_text(identity.unified_profiles(spark, sf_dir))
     for node in ["BatchEvalPython", "ArrowEvalPython"]:
         assert node not in text
+
+
+def test_profiles_without_broadcasts_match(spark, sf_dir, monkeypatch):
+    """With every dimension too large to broadcast, the shuffled joins give the same rows."""
+    from adlens.operators import lookup
+    from adlens.plans.sql import load_sql
+    from conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_LIMIT", -1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = profiles.user_profiles(spark, sf_dir)
+        assert "SortMergeJoin" in plan_text(df)
+        got = rows_of_spark(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert_same_rows(got, rows_of_duck(duck_views(sf_dir), load_sql("user_profiles")))
