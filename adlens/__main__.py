@@ -20,7 +20,7 @@ from adlens.session import build_session
 from adlens.streaming import jobs as streams
 
 _MODULES = [reports, profiles, dictionaries, geo, ingest, identity, streams, audience]
-_EXCLUDE = {"tag_inputs", "family_profile", "stream_funnel", "merge_labels", "hour_key",
+_EXCLUDE = {"tag_inputs", "family_profile", "stream_funnel", "label_changes", "hour_key",
             "code_label", "region_counts", "region_count_lines", "held_out",
             "score_win_probability", "most_common_app_tag", "lookalike_scores"}
 

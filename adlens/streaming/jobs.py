@@ -3,9 +3,9 @@
 Each job reads ``bid_events`` as a file stream, keeps its totals in durable
 state, and survives restarts. The funnel and profile jobs use Spark's
 streaming-aggregation state store in the checkpoint folder. The identity job
-keeps a versioned label table. Every micro-batch writes its output through a
-replay-safe table (see ``state_tables``), so a batch that is re-run after a
-failure rewrites the same rows. Each call runs the stream until the files present
+keeps its labels as a log of the IDs each batch relabels. Every micro-batch
+writes its output through a replay-safe table (see ``state_tables``), so a batch
+that is re-run after a failure rewrites the same rows. Each call runs the stream until the files present
 now are consumed (``availableNow``) and returns the current result.
 """
 
@@ -26,9 +26,7 @@ from adlens.sinks.history import store_day_profiles
 from adlens.sinks.reports import kpi_schema
 from adlens.sources.tables import BID_EVENTS, table_path
 from adlens.streaming.source import event_stream
-from adlens.streaming.state_tables import (
-    read_update_log, read_version_before, write_update_batch, write_version,
-)
+from adlens.streaming.state_tables import read_update_log, write_update_batch
 
 PROFILE_SCHEMA = T.StructType([T.StructField("user_key", T.StringType()),
                                T.StructField("tag", T.StringType()),
@@ -109,22 +107,26 @@ def stream_user_profiles(spark: SparkSession, base_dir: str, out: str | None = N
     return read_update_log(spark, out, ["user_key", "tag"], PROFILE_SCHEMA)
 
 
-def merge_labels(prev: DataFrame | None, edges: DataFrame) -> DataFrame:
-    """Labels after adding ``edges`` (src, dst) to a graph whose labels are ``prev``.
+def label_changes(prev: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` rows that change when ``edges`` (src, dst) join a graph whose
+    current labels are ``prev``: every new ID, and every member of an identity that
+    the new links merge into another.
 
     Only the new edges and the current labels of the IDs they touch form the graph
-    that is solved; old components it merges are then relabelled in one join."""
+    that is solved; the old identities it merges are then relabelled in one join,
+    so the work and the output grow with the change, not with all IDs."""
     if prev is None:
         return graph.connected_components(edges)
     touched = (edges.select(F.col("src").alias("id"))
                .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
     links = prev.join(touched, "id").select(F.col("id").alias("src"), F.col("component").alias("dst"))
     solved = graph.connected_components(edges.unionByName(links))
-    mapping = solved.select(F.col("id").alias("__old"), F.col("component").alias("__new"))
-    relabelled = (prev.join(mapping, prev["component"] == mapping["__old"], "left")
-                  .select("id", F.coalesce("__new", "component").alias("component")))
+    mapping = (solved.select(F.col("id").alias("__old"), F.col("component").alias("__new"))
+               .where(F.col("__old") != F.col("__new")))
+    moved = (prev.join(mapping, prev["component"] == mapping["__old"], "inner")
+             .select("id", F.col("__new").alias("component")))
     fresh = solved.join(prev.select("id"), "id", "left_anti")
-    return relabelled.unionByName(fresh)
+    return moved.unionByName(fresh)
 
 
 def stream_identity_components(spark: SparkSession, base_dir: str, out: str | None = None,
@@ -139,9 +141,9 @@ def stream_identity_components(spark: SparkSession, base_dir: str, out: str | No
 
     def batch(df: DataFrame, bid: int) -> None:
         edges = graph.identity_edges(df).checkpoint()
-        prev = read_version_before(spark, out, bid)
-        write_version(merge_labels(prev, edges), out, bid)
+        prev = read_update_log(spark, out, ["id"], LABEL_SCHEMA, before=bid)
+        changes = label_changes(prev if bid > 0 else None, edges)
+        write_update_batch(changes.select("id", "component"), out, bid)
 
     _run(ev, batch, checkpoint, mode="append")
-    latest = read_version_before(spark, out, None)
-    return latest if latest is not None else spark.createDataFrame([], LABEL_SCHEMA)
+    return read_update_log(spark, out, ["id"], LABEL_SCHEMA)

@@ -1,10 +1,9 @@
 """Durable outputs of streaming jobs, written once per micro-batch and safe to replay.
 
-* An *update log* keeps, per batch, the rows whose totals changed, in a folder
-  ``batch=<id>``. A replayed batch rewrites its own folder with the same rows. The
-  current table is the newest row of each key.
-* A *versioned table* keeps a whole copy per batch in ``v=<id>``. A batch reads the
-  newest version older than itself, so a replay derives the same result.
+An *update log* keeps, per batch, the rows whose values changed, in a folder
+``batch=<id>``. The current table is the newest row of each key. A batch that
+needs the current state reads only the batches numbered below its own, so a
+replayed batch derives, and rewrites into its own folder, the same rows.
 """
 
 from __future__ import annotations
@@ -23,11 +22,15 @@ def write_update_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 
 def read_update_log(spark: SparkSession, out: str, keys: Sequence[str],
-                    schema: T.StructType) -> DataFrame:
-    """The newest row of each key over all batches written to ``out``."""
-    if not path_exists(spark, out) or not _versions(spark, out, "batch="):
+                    schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest row of each key over the batches written to ``out`` (only those
+    numbered below ``before``, when given)."""
+    done = [b for b in _versions(spark, out, "batch=") if before is None or b < before]
+    if not path_exists(spark, out) or not done:
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(out)
+    if before is not None:
+        log = log.where(F.col("batch") < F.lit(before))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values]) \
@@ -46,16 +49,3 @@ def _versions(spark: SparkSession, out: str, prefix: str) -> list[int]:
             if path_exists(spark, done):
                 found.append(int(name[len(prefix):]))
     return sorted(found)
-
-
-def read_version_before(spark: SparkSession, out: str, batch_id: int | None) -> DataFrame | None:
-    """The newest complete version of a versioned table older than ``batch_id``
-    (or the newest of all when ``batch_id`` is None); None when there is none."""
-    vs = [v for v in _versions(spark, out, "v=") if batch_id is None or v < batch_id]
-    if not vs:
-        return None
-    return spark.read.parquet(f"{out.rstrip('/')}/v={vs[-1]}")
-
-
-def write_version(df: DataFrame, out: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/v={batch_id}")
