@@ -12,9 +12,14 @@ def replace_table(spark: SparkSession, merged: DataFrame, target: str) -> DataFr
     """Write ``merged`` over the table at ``target`` and return the table as written.
 
     ``merged`` may read ``target`` itself, so it is staged in the shared work folder
-    first; the target is then rewritten from the staged copy, which is removed."""
+    first; the target is then rewritten from the staged copy, which is removed once
+    the rewrite has succeeded. If the rewrite fails, the staged copy is kept and
+    named in the error, so the table can be restored from it."""
     stage = work_path(spark, "table-stage")
     merged.write.mode("errorifexists").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(target)
+    try:
+        spark.read.parquet(stage).write.mode("overwrite").parquet(target)
+    except Exception as exc:
+        raise RuntimeError(f"replacing {target} failed; the merged table is kept at {stage}") from exc
     remove_own_folder(spark, stage)
     return spark.read.parquet(target)
