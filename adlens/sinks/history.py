@@ -65,9 +65,13 @@ def store_day_profiles(spark: SparkSession, profiles: DataFrame, day: str, histo
     stage = work_path(spark, "profile-day")
     day_rows.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
-    (staged.repartition("day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(history_path))
+    try:
+        (staged.repartition("day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(history_path))
+    except Exception as exc:
+        raise RuntimeError(
+            f"replacing day {day} in {history_path} failed; its rows are kept at {stage}") from exc
     remove_own_folder(spark, stage)
 
 
