@@ -15,7 +15,7 @@ from adlens.operators.tags import (
     ALL_FAMILIES, NO_GEO_FAMILIES, TagInputs, keyword_occurrences, profile_tags,
     serialize_profiles as _serialize,
 )
-from adlens.sinks.history import merge_day_profiles, store_day_profiles
+from adlens.sinks.history import merge_day_profiles, read_history, store_day_profiles
 from adlens.sources.dictionaries import load_app_dict, load_device_dict, load_stopwords
 from adlens.sources.tables import (
     APP_DICT_LINES, APP_NAMES, AREA_CACHE, BID_EVENTS, DAILY_PROFILES, DEVICE_DICT_LINES,
@@ -114,10 +114,18 @@ def serialize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return _serialize(user_profiles(spark, base_dir))
 
 
-def upsert_daily_profiles(spark: SparkSession, base_dir: str, day: str = "2026-12-01") -> DataFrame:
-    """The profile history after merging the freshly built profiles of ``day``."""
-    history = read_table(spark, base_dir, DAILY_PROFILES)
-    return merge_day_profiles(history, _serialize(user_profiles(spark, base_dir)), day)
+def upsert_daily_profiles(spark: SparkSession, base_dir: str, day: str = "2026-12-01",
+                          history: str | None = None) -> DataFrame:
+    """The profile history after merging the freshly built profiles of ``day``.
+
+    Without ``history`` the merge is computed from the ``daily_profiles`` table. With
+    ``history`` (a day-partitioned table) only that day's partition is rewritten in
+    place, staged first, and the whole table is returned as read back."""
+    fresh = _serialize(user_profiles(spark, base_dir))
+    if history is None:
+        return merge_day_profiles(read_table(spark, base_dir, DAILY_PROFILES), fresh, day)
+    store_day_profiles(spark, fresh, day, history)
+    return read_history(spark, history)
 
 
 def latest_user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

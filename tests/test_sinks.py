@@ -92,3 +92,14 @@ def test_refresh_cache_replaces_table(spark, sf_dir):
     got = geo.refresh_area_cache(spark, sf_dir, target=target)
     want = geo.refresh_area_cache(spark, sf_dir)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_upsert_daily_profiles_in_place_matches_merge(spark, sf_dir):
+    from adlens.sinks.history import write_history
+    hist = tempfile.mkdtemp(prefix="adlens-uph-") + "/history"
+    write_history(spark.read.parquet(os.path.join(sf_dir, "daily_profiles.parquet")).distinct(), hist)
+    once = rows_of_spark(profiles.upsert_daily_profiles(spark, sf_dir, history=hist))
+    twice = rows_of_spark(profiles.upsert_daily_profiles(spark, sf_dir, history=hist))
+    merged = rows_of_spark(profiles.upsert_daily_profiles(spark, sf_dir).select("user_key", "day", "tags"))
+    assert_same_rows(once, merged)
+    assert_same_rows(twice, merged)
