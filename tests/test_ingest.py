@@ -60,3 +60,24 @@ def test_line_shapes(spark):
     assert len(out.columns) == n
     assert dict(out.dtypes)["requestmode"] == "int"
     assert dict(out.dtypes)["winprice"] == "double"
+
+
+def test_raw_text_files(spark):
+    import os
+    import tempfile
+    from adlens.sources.ingest import read_raw_log
+    n = len(LOG_FIELDS)
+    good = ["x"] * n
+    good[8] = "2"          # requestmode
+    good[n - 1] = "1"      # mediatype, the last field
+    folder = tempfile.mkdtemp(prefix="adlens-raw-")
+    with open(os.path.join(folder, "collector-0.log"), "w", encoding="utf-8", newline="") as f:
+        f.write(",".join(good) + "\n")                 # kept
+        f.write(",".join(good) + ",extra\r\n")         # kept; the extra field absorbs the \r
+        f.write(",".join(good[:-1]) + ",1 \n")         # kept; ' 1' is not an int
+        f.write("short,line\n")                        # dropped
+    lines = read_raw_log(spark, folder)
+    assert lines.count() == 4
+    assert all(r["file_name"].endswith("collector-0.log") for r in lines.collect())
+    rows = ingest_lines(lines).select("requestmode", "mediatype").collect()
+    assert sorted((r["requestmode"], r["mediatype"]) for r in rows) == [(2, 0), (2, 1), (2, 1)]
