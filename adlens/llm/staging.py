@@ -1,0 +1,17 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from adlens.session import work_path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    The work behind it runs once however often the result is used, and a lost executor
+    repeats only its own tasks. The files stay, as results may read them later."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
