@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import fingerprints, sharding
+from adlens.llm import fingerprints, near_copies, sharding
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
     return fingerprints.fingerprint_edits(_table(spark, base_dir, "documents"))
+
+
+def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90 % alike."""
+    return near_copies.near_copies(_table(spark, base_dir, "documents"), words=3, percent=90)
