@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import fingerprints, near_copies, sharding
+from adlens.llm import fingerprints, near_copies, pieces, sharding, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,21 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90 % alike."""
     return near_copies.near_copies(_table(spark, base_dir, "documents"), words=3, percent=90)
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece IDs of every document, and the text that they decode to."""
+    vocabulary = pieces.load_vocabulary()
+    encoded = pieces.encode_texts(_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    return pieces.decode_texts(encoded.drop("text"), vocabulary).withColumn("n_tokens", F.size("token_ids"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"), "passages")
