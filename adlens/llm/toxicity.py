@@ -2,7 +2,8 @@
 
 Every word has a log-odds of toxic against clean text. Its estimate has a Dirichlet prior
 centred on words with the same beginning, and theirs one centred on all words, so an unseen
-inflection of a known word counts. A linear scan finds the passages whose summed log-odds
+inflection of a known word counts. Copies of a text must not teach their chance words, so a
+word counts at most as often as it follows different words. A linear scan finds the passages whose summed log-odds
 are highest. In clean text the best sum of ``n`` words follows an extreme-value law,
 which turns the sums of long and short documents into one scale.
 """
@@ -22,9 +23,9 @@ from adlens.llm.words import Words, mixed, pieces, words_of
 
 BUCKETS = 1 << 19
 STEM_BYTES = 4
-PRIOR_WORDS = 8.0
+PRIOR_WORDS = 2.0
 #: Share of clean documents that may reach the score at which a document counts as toxic.
-FALSE_ALARMS = 0.001
+FALSE_ALARMS = 0.005
 TOXIC_SCORE = 0.7
 
 
@@ -57,18 +58,24 @@ def _log_odds(words: Words, model: ToxicityModel) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of (kind, bucket) over a whole partition: kind 0 words, 1 beginnings."""
+    """Counts of (kind, bucket) over a whole partition: kind 0 words, 1 beginnings. ``contexts``
+    has one of 64 bits for each preceding word, chosen by its hash."""
     counts = np.zeros((2, 2, BUCKETS), np.int64)
+    contexts = np.zeros((2, BUCKETS), np.uint64)
     for batch in batches:
         for part in pieces(batch, "text"):
             words = words_of(part.column("text"))
             label = np.repeat(part.column("label").to_numpy(), np.diff(words.first))
+            before = np.concatenate([np.zeros(min(1, len(label)), np.uint64), words.hashes[:-1]])
+            bits = np.uint64(1) << (before % np.uint64(64))
             for kind, bucket in enumerate(_buckets(words)):
+                np.bitwise_or.at(contexts[kind], bucket, bits)
                 for value in (0, 1):
                     counts[kind, value] += np.bincount(bucket[label == value], minlength=BUCKETS)
     kind, bucket = np.nonzero(counts.sum(axis=1))
     yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(bucket), pa.array(counts[kind, 0, bucket]),
-                                      pa.array(counts[kind, 1, bucket])], ["kind", "bucket", "clean", "toxic"])
+                                      pa.array(counts[kind, 1, bucket]), pa.array(contexts[kind, bucket].view(np.int64))],
+                                     ["kind", "bucket", "clean", "toxic", "contexts"])
 
 
 def best_passage(scores: np.ndarray) -> tuple[float, int, int]:
@@ -99,12 +106,17 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
 
     All rows are counted in Spark; the driver gets at most two times ``BUCKETS`` counts."""
     rows = rows.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
-    table = (rows.mapInArrow(_count, "kind bigint, bucket bigint, clean bigint, toxic bigint")
-             .groupBy("kind", "bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+    table = (rows.mapInArrow(_count, "kind bigint, bucket bigint, clean bigint, toxic bigint, contexts bigint")
+             .groupBy("kind", "bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
+                                            F.bit_count(F.bit_or("contexts")).alias("contexts")).toPandas())
+    share = (table.toxic.sum() + 1) / (table.toxic.sum() + table.clean.sum() + 2)
+    # How many different words came before, from the share of bits that are still free.
+    different = -64 * np.log(1 - np.minimum(table.contexts, 63.5) / 64)
+    total = table.toxic + table.clean
+    weight = np.minimum(1, different / total)
     toxic, seen = np.zeros((2, BUCKETS), np.float32), np.zeros((2, BUCKETS), np.float32)
-    toxic[table.kind, table.bucket] = table.toxic
-    seen[table.kind, table.bucket] = table.toxic + table.clean
-    share = (toxic[0].sum() + 1) / (seen[0].sum() + 2)
+    toxic[table.kind, table.bucket] = table.toxic * weight
+    seen[table.kind, table.bucket] = total * weight
     stems = ((toxic[1] + PRIOR_WORDS * share) / (seen[1] + PRIOR_WORDS)).astype(np.float32)
     model = ToxicityModel(toxic[0], seen[0], stems, float(np.log(share / (1 - share))), 0.0, 1.0, 0.0)
 
@@ -132,9 +144,8 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
 
 
 def _document_score(excess: float) -> float:
-    """From 0 to 1; ``TOXIC_SCORE`` where ``FALSE_ALARMS`` of clean documents get."""
-    shift = -math.log(-math.log(1 - FALSE_ALARMS)) + math.log(-math.log(TOXIC_SCORE))
-    return math.exp(-math.exp(min(shift - excess, 50.0)))
+    """From 0 to 1; ``TOXIC_SCORE`` at an excess of 0."""
+    return math.exp(math.log(TOXIC_SCORE) * math.exp(min(-excess, 50.0)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,6 +153,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     ``start`` to ``end`` (exclusive) with their summed log-odds, and a score from 0 to 1.
 
     Null, empty and blank texts score 0 and have no passages."""
+    rare = model.location - math.log(-math.log(1 - FALSE_ALARMS))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
@@ -149,7 +162,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                 odds = _log_odds(words, model) - model.drift
                 scores, spans = [], []
                 for i, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist())):
-                    level = model.location + math.log(max(b - a, 1))  # what clean text of this length reaches
+                    level = rare + math.log(max(b - a, 1))  # what hardly any clean text of this length reaches
                     found = passages(odds[a:b], level / model.scale) if b > a else []
                     excess = sum(model.scale * v - level for v, _, _ in found)
                     if not found and b > a:
