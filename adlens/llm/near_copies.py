@@ -50,7 +50,7 @@ def ranges_of(smallest: int, largest: int, percent: int) -> tuple[int, int]:
     spare = 0
     for _ in range(8):
         empty = (differ + 1 + spare) * math.exp(-smallest / (differ + 1 + spare))
-        spare = math.ceil(empty + 3 * math.sqrt(empty))
+        spare = 1 + math.ceil(empty + 3 * math.sqrt(empty))
     return (differ + 1 + spare, spare) if differ else (0, 0)
 
 
@@ -129,14 +129,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     link with nothing; a row without an ID has no component. Rows with equal IDs each stay."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = staged(_shingled(texts, words, percent), "shingle-marks")
-    reps = (rows.where((F.col("n") > 0) & F.col("id").isNotNull()).groupBy("high", "low", "n")
-            .agg(F.min(F.struct("id", "marks")).alias("first"))
-            .select("high", "low", "n", "first.*"))
-    reps = staged(reps, "shingle-classes")
-
-    marks = reps.select("id", F.explode("marks").alias("mark"))
-    common = marks.groupBy("mark").agg(F.count("*").alias("m")).where("m > 1").select("mark")
-    maybe = marks.join(common, "mark", "left_semi").select("id").distinct()
+    reps = staged(rows.where((F.col("n") > 0) & F.col("id").isNotNull()).groupBy("high", "low", "n")
+                  .agg(F.min("id").alias("id")), "shingle-classes")
+
+    common = (rows.select("high", F.explode("marks").alias("mark")).groupBy("mark")
+              .agg(F.min("high").alias("first"), F.max("high").alias("last")).where("first <> last").select("mark"))
+    maybe = (rows.select("id", F.explode("marks").alias("mark")).join(common, "mark", "left_semi").select("id").distinct()
+             .join(reps.select("id"), "id", "left_semi"))
     sets = staged(_shingled(texts.join(maybe, "id", "left_semi"), words, None), "shingle-sets")
 
     # Only n-grams that several sets hold can link any; a set's other ones come first in its order.
