@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import fingerprints, near_copies, pieces, sharding, toxicity
+from adlens.llm import fingerprints, near_copies, pieces, quality, sharding, toxicity, warc
+from adlens.operators.lookup import small_side
+from adlens.session import work_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,7 +45,22 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(small_side(labels), "doc_id").select("text", "label"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"), "passages")
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: a row for each record."""
+    archives = warc.write_archives(_table(spark, base_dir, "pages"), work_path(spark, "warc"))
+    whole = lambda c: F.col(c).cast("bigint")
+    return warc.read_archives(archives).select(
+        whole("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        whole("refers_to").alias("refers_to"), "url")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every document for its likeness to good text, and whether resampling keeps it."""
+    labels = _table(spark, base_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("wanted"))
+    return quality.select_quality(_table(spark, base_dir, "documents"), labels)
