@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import fingerprints, near_copies, pieces, quality, sharding, toxicity, warc
+from adlens.llm import decontamination, fingerprints, near_copies, pieces, quality, sharding, toxicity, warc
 from adlens.operators.lookup import small_side
 from adlens.session import work_path
 
@@ -64,3 +64,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of every document for its likeness to good text, and whether resampling keeps it."""
     labels = _table(spark, base_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("wanted"))
     return quality.select_quality(_table(spark, base_dir, "documents"), labels)
+
+
+def benchmark_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, whole or slightly edited."""
+    return decontamination.find_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
