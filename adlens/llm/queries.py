@@ -4,10 +4,10 @@ Each function takes the session and the folder and returns one row per document
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, fingerprints, near_copies, pieces, quality, sharding, toxicity, warc
+from adlens.llm import decontamination, fingerprints, near_copies, pieces, private_data, quality, sharding, toxicity, warc
 from adlens.operators.lookup import small_side
 from adlens.session import work_path
 
@@ -69,3 +69,18 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, whole or slightly edited."""
     return decontamination.find_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    docs = _table(spark, base_dir, "documents")
+    found = private_data.find_private(docs, private_data.train_field(docs))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    order = F.array(*[F.lit(k) for k in private_data.KINDS])
+
+    def listed(spans: Column) -> Column:
+        ranked = F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"])))
+        return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[count(k) for k in private_data.KINDS], F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.concat("base", "added")).alias("spans"))
