@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, fingerprints, near_copies, pieces, private_data, quality, sharding, toxicity, warc
+from adlens.llm import decontamination, fingerprints, main_text, near_copies, pieces, private_data, quality, sharding, toxicity, warc
 from adlens.operators.lookup import small_side
 from adlens.session import work_path
 
@@ -84,3 +84,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in private_data.KINDS], F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.concat("base", "added")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    model = main_text.fit_tree(main_text.labelled_pages())
+    texts = main_text.extract_main_text(_table(spark, base_dir, "pages"), model)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
