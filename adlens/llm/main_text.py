@@ -42,10 +42,10 @@ TAGS = [frozenset(t.split()) for t in ("body html", "div section", "p blockquote
 class Element:
     """An element of a page, with its own text as blocks of ``(order, text)``."""
 
-    __slots__ = ("tag", "names", "parent", "blocks", "size", "linked", "mark")
+    __slots__ = ("tag", "names", "above", "parent", "blocks", "size", "linked", "mark")
 
-    def __init__(self, tag: str, names: str, parent: int, mark: str | None):
-        self.tag, self.names, self.parent, self.mark = tag, names, parent, mark
+    def __init__(self, tag: str, names: str, above: str, parent: int, mark: str | None):
+        self.tag, self.names, self.above, self.parent, self.mark = tag, names, above, parent, mark
         self.blocks: list[tuple[int, str]] = []
         self.size = self.linked = 0
 
@@ -55,7 +55,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("html", "", -1, None)]
+        self.elements = [Element("html", "", "", -1, None)]
         self.open, self.text, self.order, self.links, self.silent = [0], [], 0, 0, []
         self.feed(html)
         self.close()
@@ -102,8 +102,10 @@ class Page(HTMLParser):
         if tag not in VOID:
             given = dict(attrs)
             names = " ".join([tag, *(given.get(k) or "" for k in ("class", "id", "role"))]).lower()
-            self.open.append(len(self.elements))
-            self.elements.append(Element(tag, names, self.open[-2], given.get("data-part")))
+            around = self.elements[self.open[-1]]
+            above = f"{around.above} {around.names}" if len(around.above) < 2000 else around.above
+            self.elements.append(Element(tag, names, above, self.open[-1], given.get("data-part")))
+            self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -123,7 +125,7 @@ class Page(HTMLParser):
 
 def _features(e: Element) -> list[float]:
     share = min(1.0, e.linked / e.size) if e.size else 0.0
-    return [1.0, *(bool(n.search(e.names)) for n in NAMES), *(e.tag in t for t in TAGS), share, share > 0.5,
+    return [1.0, *(bool(n.search(e.names)) for n in NAMES), *(bool(n.search(e.above)) for n in NAMES), *(e.tag in t for t in TAGS), share, share > 0.5,
             math.log1p(min(e.size, 2000)) / 8, e.size == 0]
 
 
@@ -149,7 +151,7 @@ def article_odds(elements: list[Element], model: TreeModel) -> list[float]:
     return up
 
 
-def fit_tree(pages: list[str], steps: int = 2000) -> TreeModel:
+def fit_tree(pages: list[str], steps: int = 5000) -> TreeModel:
     """Trains on pages whose elements are marked ``data-part="main"`` or ``"rest"``; a mark holds
     for all that is inside, and what has none is rest."""
     x, labels, counts = [], [], np.ones((2, 2))
@@ -165,7 +167,7 @@ def fit_tree(pages: list[str], steps: int = 2000) -> TreeModel:
     x, labels = np.array(x, float), np.array(labels, float)
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
-        weights += 0.5 * (x.T @ (labels - 1 / (1 + np.exp(-x @ weights))) / len(x) - 2e-3 * weights)
+        weights += 0.5 * (x.T @ (labels - 1 / (1 + np.exp(-x @ weights))) / len(x) - 2e-4 * weights)
     return TreeModel(weights, (counts / counts.sum(axis=1, keepdims=True) / (counts.sum(axis=0) / counts.sum())).tolist())
 
 

@@ -8,12 +8,13 @@ transpose, from which only entries that can reach the similarity are worked out:
    n-gram hashes. Rows that agree with no other on any range drop out.
 3. Of the rest, n-grams are ordered from rare to common. Similar rows share an n-gram
    among their rarest ones; each such n-gram is a block of the product.
-4. In a block, every row is multiplied with the block's first and last row. Rows that this
-   connects need no further product with each other. All other pairs of the block follow.
+4. In a block, every row is multiplied with the row that has the fewest n-grams of its own.
+   Rows that this connects need no further product with each other. All other pairs follow.
 
-Pairs whose sizes alone rule out the similarity are discarded before their overlap is
-counted. The result is exact up to 64-bit hash collisions, and holds no list of all
-pairs of a group.
+Pairs are discarded before their overlap is counted when their sizes rule the similarity
+out, or the n-grams that each has to itself. Edited copies of one text differ mostly in
+those, so a large group of them needs few products beyond the first for each row. The
+result is exact up to 64-bit hash collisions.
 """
 
 from __future__ import annotations
@@ -104,8 +105,10 @@ def _shingled(docs: DataFrame, words: int, percent: int | None) -> DataFrame:
 
 
 def _pairs(a: str, b: str, percent: int) -> list:
-    """Columns of the pair of structs ``a`` and ``b``, and whether their sizes allow a link."""
-    fits = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent
+    """Columns of the pair of structs ``a`` and ``b``, and whether their sizes and own n-grams allow a link."""
+    differ = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+    fits = ((F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent)
+            & ((F.col(f"{a}.alone") + F.col(f"{b}.alone")) * (100 + percent) <= differ))
     return [F.least(f"{a}.id", f"{b}.id").alias("src"), F.greatest(f"{a}.id", f"{b}.id").alias("dst"), fits.alias("fits")]
 
 
@@ -143,14 +146,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     spread = grams.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
     rank = Window.partitionBy("id").orderBy("m", "gram")
     need = F.ceil(F.col("n") * percent / 100)
-    alone = F.col("n") - F.count("*").over(Window.partitionBy("id"))
-    blocks = staged(grams.join(spread, "gram").withColumn("place", F.row_number().over(rank) + alone)
-                    .where(F.col("place") <= F.col("n") - need + 1)
-                    .select("gram", F.struct("id", "n").alias("row")), "shingle-blocks")
-
-    ends = blocks.groupBy("gram").agg(F.min("row").alias("low"), F.max("row").alias("high"))
-    stars = blocks.join(ends, "gram").select("row", F.explode(F.array("low", "high")).alias("end"))
-    first = stars.select(_pairs("row", "end", percent)).where("fits and src <> dst").select("src", "dst").distinct()
+    blocks = staged(grams.join(spread, "gram").withColumn("place", F.row_number().over(rank))
+                    .withColumn("alone", F.col("n") - F.count("*").over(Window.partitionBy("id")))
+                    .where(F.col("alone") + F.col("place") <= F.col("n") - need + 1)
+                    .select("gram", F.struct("alone", "id", "n").alias("row")), "shingle-blocks")
+
+    stars = blocks.join(blocks.groupBy("gram").agg(F.min("row").alias("hub")), "gram")
+    first = stars.select(_pairs("row", "hub", percent)).where("fits and src <> dst").select("src", "dst").distinct()
     links = staged(_linked(first, sets, percent), "shingle-links")
     joined = connected_components(links)
 
