@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from adlens.llm.words import BASE, Words, mixed, pieces, words_of
 
@@ -151,7 +152,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                         pa.array(edits, pa.int64()), pa.array([len(wanted.words[k]) for k in item], pa.int64()),
                         pa.array(end, pa.int64())], ["id", "item", "edits", "item_words", "end_word"])
 
-        item_type = pa.array([r["item"] for r in rows]).type if rows else pa.int64()
+        item_type = to_arrow_type(items.schema["item"].dataType)
         return texts.mapInArrow(run, f"id {kinds[0]}, item {kinds[1]}, edits bigint, item_words bigint, end_word bigint")
 
     return (reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
