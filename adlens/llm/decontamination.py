@@ -29,17 +29,18 @@ MOST_EDITS = 0.2
 #: in about half of all walks, so one of them agrees in all its places with a probability over 0.95.
 WALKS = 24
 PLACES = 3
-FILTER_BITS = 1 << 20
+FILTER_WORDS = 1 << 16
 BLOCK_BYTES = 32 << 20
 
 
 class Items(NamedTuple):
-    """Some benchmark items: IDs, word hashes, the words that occur in any, and for each window
-    size the items that have a given hash of a given walk."""
+    """Some benchmark items: IDs, word hashes, and for each window size which items have a
+    word, as one of 64 bits for each item, the fewest different words of any, and the items that have a given hash of a given walk."""
 
     ids: list
     words: list[np.ndarray]
-    known: np.ndarray
+    known: dict[int, np.ndarray]
+    different: dict[int, int]
     tables: dict[int, dict[int, list[int]]]
 
 
@@ -84,29 +85,44 @@ def fewest_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def index_items(ids: list, texts: list[str | None]) -> Items:
     words = words_of(pa.array(texts, pa.string()))
     sets = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-    known = np.zeros(FILTER_BITS, bool)
-    known[words.hashes % np.uint64(FILTER_BITS)] = True
+    known: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(FILTER_WORDS, np.uint64))
+    different: dict[int, int] = {}
     tables: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
     for k, own in enumerate(sets):
         if len(own):
             size = window_size(len(own))
+            known[size][own % np.uint64(FILTER_WORDS)] |= np.uint64(1 << k % 64)
+            different[size] = min(different.get(size, size), len(np.unique(own[:size])))
             for key in np.unique(walk_hashes(own, np.zeros(1, np.int64), size)).tolist():
                 tables[size][key].append(k)
-    return Items(ids, sets, known, {size: dict(t) for size, t in tables.items()})
+    return Items(ids, sets, dict(known), different, {size: dict(t) for size, t in tables.items()})
 
 
 def _found(words: Words, items: Items) -> Iterator[tuple[int, int, int, int]]:
     """``(text, item, edits, end)`` of each item in each text."""
-    total = np.concatenate([[0], np.cumsum(items.known[words.hashes % np.uint64(FILTER_BITS)])])
+    place = (words.hashes % np.uint64(FILTER_WORDS)).astype(np.int64)
     text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     near = defaultdict(list)
     for size, table in items.tables.items():
         if len(words.hashes) < size:
             continue
-        # A window within the allowed edits has at least that many words of some item.
-        starts = np.flatnonzero(total[size:] - total[:-size] >= size - int(MOST_EDITS * size * 1.1))
+        # A window within the allowed edits shares at least that many words with the item: first
+        # all items of this size are looked at together, then each by its bit.
+        least, holders = size - int(MOST_EDITS * size * 1.1), items.known[size][place]
+        total = np.concatenate([[0], np.cumsum(holders != 0, dtype=np.int32)])
+        starts = np.flatnonzero(total[size:] - total[:-size] >= least)
         starts = starts[text_of[starts] == text_of[starts + size - 1]]
         for some in np.array_split(starts, len(starts) // 4096 + 1):
+            inside = holders[some[:, None] + np.arange(size)]
+            shared = np.zeros(len(some), bool)
+            for bit in np.flatnonzero(np.bitwise_or.reduce(items.known[size]) >> np.arange(64, dtype=np.uint64) & np.uint64(1)):
+                shared |= np.count_nonzero(inside & np.uint64(1 << int(bit)), axis=1) >= least
+            # Nor can many different words become one that is said again and again.
+            words_in = np.sort(words.hashes[some[shared][:, None] + np.arange(size)], axis=1)
+            different = 1 + np.count_nonzero(np.diff(words_in, axis=1), axis=1)
+            some = some[shared][different >= items.different[size] - size + least]
+            if not len(some):
+                continue
             keys = walk_hashes(words.hashes, some, size)
             hit = np.isin(keys, np.fromiter(table, np.uint64, len(table)))
             for walk, window in zip(*np.nonzero(hit)):
