@@ -24,7 +24,7 @@ from adlens.llm.words import pieces
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-#: Documents that the field is trained on, the first by a hash of their text.
+#: About how many documents the field is trained on at most, drawn by a hash of their text.
 TRAINING_DOCUMENTS = 2000
 #: How sure the field must be of a token that no pattern found.
 SURE = 0.95
@@ -204,9 +204,11 @@ def private_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
 
 
 def train_field(docs: DataFrame, text_col: str = "text") -> Field:
-    """A field trained on ``TRAINING_DOCUMENTS`` documents that have any digit or @."""
-    rows = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-            .orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS).collect())
+    """A field trained on a draw of ``TRAINING_DOCUMENTS`` documents, those with any digit or @.
+
+    Copies of a text count once, so the driver gets no more when one is copied often."""
+    drawn = F.pmod(F.xxhash64(text_col), F.lit(max(docs.count(), 1))) < TRAINING_DOCUMENTS
+    rows = docs.where(drawn & F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text")).distinct().collect()
     return fit_field([g for r in rows if (g := token_graph(r["text"], pattern_spans(r["text"])))])
 
 
