@@ -142,7 +142,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     sets = staged(_shingled(texts.join(maybe, "id", "left_semi"), words, None), "shingle-sets")
 
     # Only n-grams that several sets hold can link any; a set's other ones come first in its order.
-    grams = sets.select("id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    # The size is taken first: else every n-gram's row would carry the whole set along.
+    grams = sets.withColumn("n", F.size("grams")).select("id", "n", F.explode("grams").alias("gram"))
     spread = grams.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
     rank = Window.partitionBy("id").orderBy("m", "gram")
     need = F.ceil(F.col("n") * percent / 100)
