@@ -34,6 +34,10 @@ from adlens.llm.words import BASE, STEP, mixed, pieces, shingle_sets, words_of
 from adlens.operators.graph import connected_components
 
 
+#: Signatures that a task packs at a time.
+PACKED_MARKS = 1 << 20
+
+
 @lru_cache(maxsize=None)
 def size_levels(largest: int, percent: int) -> list[int]:
     """Where each size level begins. Sets that can link lie in one level or in two adjacent ones."""
@@ -85,23 +89,78 @@ def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
-def _shingled(docs: DataFrame, words: int, percent: int | None) -> DataFrame:
-    """``(id, n, high, low, marks)``, or ``(id, grams)`` without ``percent``."""
+def _class_hash(grams: np.ndarray) -> np.uint64:
+    return mixed(grams).sum(dtype=np.uint64)
+
+
+def _classes(docs: DataFrame, words: int) -> DataFrame:
+    """``(id, n, high, low)``: the size of each set and 128 bits that tell sets apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
                 sets = list(shingle_sets(words_of(part.column("text")), words))
-                if percent is None:
-                    yield pa.RecordBatch.from_arrays([part.column("id"), _lists(sets)], ["id", "grams"])
-                    continue
-                yield pa.RecordBatch.from_arrays([
-                    part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                    _signed([int(mixed(s).sum()) for s in sets]), _signed([int(mixed(s ^ BASE).sum()) for s in sets]),
-                    _lists([range_signatures(s, percent) for s in sets])], ["id", "n", "high", "low", "marks"])
+                low = [int(mixed(s ^ BASE).sum(dtype=np.uint64)) for s in sets]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                                                  _signed([int(_class_hash(s)) for s in sets]), _signed(low)], ["id", "n", "high", "low"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n bigint, high bigint, low bigint")
 
-    kind = docs.schema["id"].dataType.simpleString()
-    shape = "grams array<bigint>" if percent is None else "n bigint, high bigint, low bigint, marks array<bigint>"
-    return docs.mapInArrow(run, f"id {kind}, {shape}")
+
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """``(id, grams)``: the n-gram hashes of each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                sets = list(shingle_sets(words_of(part.column("text")), words))
+                yield pa.RecordBatch.from_arrays([part.column("id"), _lists(sets)], ["id", "grams"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, grams array<bigint>")
+
+
+def _agreeing(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(high)`` of the sets that agree with a different one on some range.
+
+    Signatures travel as packed arrays, one for each bucket of hash values, which takes a
+    third of the room that a row for each would."""
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def packed(marks: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
+        mark, owner = np.concatenate(marks), np.concatenate(owners)
+        bucket = (mark % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((owner, mark, bucket))
+        mark, owner, bucket = mark[order], owner[order], bucket[order]
+        new = np.append(True, (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1]))  # copies count once
+        mark, owner, bucket = (mark[new] >> np.uint64(32)).astype(np.uint32), owner[new], bucket[new]
+        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+        spans = list(zip(cuts.tolist(), cuts[1:].tolist()))
+        return pa.RecordBatch.from_arrays([
+            pa.array(bucket[cuts[:-1]]), pa.array([mark[a:b].tobytes() for a, b in spans], pa.binary()),
+            pa.array([owner[a:b].tobytes() for a, b in spans], pa.binary())], ["bucket", "marks", "owners"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, owners, size = [], [], 0
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                for grams in shingle_sets(words_of(part.column("text")), words):
+                    found = range_signatures(grams, percent) if len(grams) else grams
+                    marks.append(found)
+                    owners.append(np.full(len(found), _class_hash(grams)))
+                    size += len(found)
+                if size > PACKED_MARKS:
+                    yield packed(marks, owners)
+                    marks, owners, size = [], [], 0
+        if size:
+            yield packed(marks, owners)
+
+    def shared(table: pa.Table) -> pa.Table:
+        mark, owner = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("marks", np.uint32), ("owners", np.uint64)))
+        order = np.lexsort((owner, mark))
+        mark, owner = mark[order], owner[order]
+        several = np.unique(mark[1:][(mark[1:] == mark[:-1]) & (owner[1:] != owner[:-1])])
+        return pa.table({"high": pa.array(np.unique(owner[np.isin(mark, several)]).view(np.int64))})
+
+    return (docs.select("text").mapInArrow(spread, "bucket bigint, marks binary, owners binary")
+            .groupBy("bucket").applyInArrow(shared, "high bigint").distinct())
 
 
 def _pairs(a: str, b: str, percent: int) -> list:
@@ -131,15 +190,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     included. A text of fewer words is one shingle. Null, empty and blank texts have none and
     link with nothing; a row without an ID has no component. Rows with equal IDs each stay."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = staged(_shingled(texts, words, percent), "shingle-marks")
+    rows = staged(_classes(texts, words), "shingle-sizes")
     reps = staged(rows.where((F.col("n") > 0) & F.col("id").isNotNull()).groupBy("high", "low", "n")
                   .agg(F.min("id").alias("id")), "shingle-classes")
-
-    common = (rows.select("high", F.explode("marks").alias("mark")).groupBy("mark")
-              .agg(F.min("high").alias("first"), F.max("high").alias("last")).where("first <> last").select("mark"))
-    maybe = (rows.select("id", F.explode("marks").alias("mark")).join(common, "mark", "left_semi").select("id").distinct()
-             .join(reps.select("id"), "id", "left_semi"))
-    sets = staged(_shingled(texts.join(maybe, "id", "left_semi"), words, None), "shingle-sets")
+    maybe = reps.join(_agreeing(texts, words, percent), "high", "left_semi").select("id")
+    sets = staged(_sets(texts.join(maybe, "id", "left_semi"), words), "shingle-sets")
 
     # Only n-grams that several sets hold can link any; a set's other ones come first in its order.
     # The size is taken first: else every n-gram's row would carry the whole set along.
