@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space: tab, line feed, vertical tab, form feed, carriage return,
 # next line, and every space, line and paragraph separator (U+3000 included).
-WHITE_SPACE_CLASS = r"\t\n\x0B\f\r\x{85}\p{Z}"
 
 # The same characters listed one by one: the controls U+0009-U+000D and U+0085, then
 # the separators U+0020, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F,

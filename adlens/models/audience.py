@@ -2,7 +2,7 @@
 
 * ``win_probability_model``: logistic regression predicting whether a bid wins.
 * ``click_through_model``: logistic regression predicting whether an impression's
-  session is clicked, from app, slot, region, device and the user's top tags.
+  session is clicked, from app, slot, region, device and the user's tags.
 * ``audience_segments``: k-means over users' hashed tag vectors.
 * ``lookalike_audience``: users ranked by cosine similarity to a seed set's mean
   profile, computed with joins and aggregates over the long profile table.
@@ -26,16 +26,17 @@ from pyspark.sql import functions as F
 
 from adlens.operators.apps import with_app_name
 from adlens.operators.identity import with_user_key
-from adlens.operators.lookup import small_side
-from adlens.plans.profiles import user_profiles
+from adlens.operators.lookup import small_side, spread_join
+from adlens.operators.tags import ALL_FAMILIES, profile_tags
+from adlens.plans.profiles import build_profiles, tag_inputs
 from adlens.session import checkpoint_root
+from adlens.sinks.tables import staged
 from adlens.sources.dictionaries import load_app_dict
 from adlens.sources.tables import APP_DICT_LINES, BID_EVENTS, read_table
 
 HASH_FEATURES = 1 << 14
 TAG_FEATURES = 1 << 12
 HELD_OUT_PERCENT = 20
-USER_TAGS = 20
 
 
 def held_out(session: str = "sessionid") -> "F.Column":
@@ -109,11 +110,16 @@ def score_win_probability(events: DataFrame, reg: float | None = None) -> DataFr
                       "win_probability", reg=reg)
 
 
-def _top_user_tags(profiles: DataFrame, k: int = USER_TAGS) -> DataFrame:
-    """Each user's ``k`` heaviest tags as an array (planned as a per-task group limit)."""
-    w = Window.partitionBy("user_key").orderBy(F.col("weight").desc(), F.col("tag"))
-    top = profiles.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
-    return top.groupBy("user_key").agg(F.collect_list("tag").alias("user_tags"))
+def _user_tags(profiles: DataFrame, buckets: int) -> DataFrame:
+    """``(user_key, user_tags)``: every tag of each user, weight included.
+
+    Weights are summed per hash bucket first, so a user's list is bounded by the number
+    of buckets. A bucket is repeated more the heavier it is, by the logarithm of its weight."""
+    summed = (profiles.where("weight > 0").groupBy("user_key", F.pmod(F.xxhash64("tag"), F.lit(buckets)).alias("bucket"))
+              .agg(F.sum("weight").alias("weight")))
+    repeats = (F.floor(F.log2("weight")) + 1).cast("int")
+    return (summed.groupBy("user_key").agg(F.flatten(F.collect_list(F.array_repeat(F.col("bucket").cast("string"), repeats)))
+                                           .alias("user_tags")))
 
 
 def click_through_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,16 +127,18 @@ def click_through_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An impression (``requestmode = 2``) is clicked when its session has a click
     row (``requestmode = 3``). Features: resolved app name, slot, province and
-    city, OS, device type, network, carrier, and the user's heaviest profile tags."""
+    city, OS, device type, network, carrier, and the user's profile tags. Those come from
+    the training sessions alone, so nothing of a held-out session is known before it is scored."""
     ev = read_table(spark, base_dir, BID_EVENTS)
     clicks = ev.where(F.col("requestmode") == 3).select("sessionid").distinct() \
         .withColumn("clicked", F.lit(1.0))
     imps = with_user_key(with_app_name(ev.where(F.col("requestmode") == 2),
                                        load_app_dict(read_table(spark, base_dir, APP_DICT_LINES))))
-    tags = _top_user_tags(user_profiles(spark, base_dir))
+    known = profile_tags(ev.where(~held_out()), tag_inputs(spark, base_dir), ALL_FAMILIES)
+    tags = _user_tags(known, TAG_FEATURES)
     cats = ["app_name", "adspacetype", "provincename", "cityname", "client", "devicetype",
             "networkmannername", "ispname"]
-    rows = (imps.join(clicks, "sessionid", "left").join(tags, "user_key", "left")
+    rows = (spread_join(imps.join(clicks, "sessionid", "left"), tags, "user_key", "left")
             .select("sessionid", "user_key",
                     *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in cats],
                     F.coalesce("user_tags", F.array().cast("array<string>")).alias("user_tags"),
@@ -140,21 +148,21 @@ def click_through_model(spark: SparkSession, base_dir: str) -> DataFrame:
                       extra_vectors=["__tag_tf"])
 
 
-def _tag_vectors(profiles: DataFrame, k: int = 50) -> DataFrame:
-    """Users with TF-IDF vectors of their ``k`` heaviest tags, normalised to unit length.
+def _tag_vectors(profiles: DataFrame) -> DataFrame:
+    """Users with TF-IDF vectors of all their tags, normalised to unit length.
 
     The per-user tag lists are checkpointed once; fitting the weights and every
     k-means pass then read that copy instead of rebuilding the profiles."""
     tf = HashingTF(inputCol="user_tags", outputCol="__tf", numFeatures=1 << 14)
     checkpoint_root(profiles.sparkSession)
-    users = tf.transform(_top_user_tags(profiles, k).checkpoint())
+    users = tf.transform(_user_tags(profiles, 1 << 14).checkpoint())
     idf = IDF(inputCol="__tf", outputCol="__tfidf").fit(users)
     return Normalizer(inputCol="__tfidf", outputCol="features").transform(idf.transform(users))
 
 
 def audience_segments(spark: SparkSession, base_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
     """``(user_key, segment)``: every profiled user assigned to one of ``k`` k-means segments."""
-    vectors = _tag_vectors(user_profiles(spark, base_dir))
+    vectors = _tag_vectors(build_profiles(spark, base_dir))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment",
                    maxIter=20).fit(vectors)
     return model.transform(vectors).select("user_key", F.col("segment").cast("int").alias("segment"))
@@ -166,44 +174,47 @@ def most_common_app_tag(profiles: DataFrame) -> DataFrame:
     return apps.orderBy(F.col("n").desc(), F.col("tag")).limit(1).select("tag")
 
 
-def lookalike_scores(profiles: DataFrame, seeds: DataFrame, top: int | None = 100) -> DataFrame:
-    """``(rank, user_key, similarity)`` of non-seed users by cosine similarity between
-    their tag-weight profile and the mean of the seeds' unit-length profiles.
+def ranked(scores: DataFrame) -> DataFrame:
+    """``scores`` with ``rank`` by ``similarity``, highest first, ties by ``user_key``.
+
+    Rows are dealt out in that order and written once. Each part then numbers its own rows
+    after the total of the parts before it, so no task sees them all."""
+    order = [F.col("similarity").desc(), F.col("user_key")]
+    parts = staged(scores.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()), "ranked-users")
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("__part").agg(F.count("*").alias("n")).select(
+        "__part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__offset"))
+    own = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    return (parts.withColumn("__own", own).join(F.broadcast(offsets), "__part")  # one row per part
+            .select((F.col("__offset") + F.col("__own")).alias("rank"), "user_key", "similarity"))
+
+
+def lookalike_scores(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(rank, user_key, similarity)`` of every non-seed user by cosine similarity between
+    their tag-weight profile and the mean of the seeds' unit-length profiles; 0 without a shared tag.
 
     Everything stays in long form: norms are per-user sums, the seed mean is a
     per-tag sum (one row per tag), and scores are a join on tag plus a per-user sum;
     only the mean's length comes back to the driver, as one number."""
     norms = profiles.groupBy("user_key").agg(
         F.sqrt(F.sum(F.col("weight").cast("double") ** 2)).alias("__norm"))
-    unit = (profiles.join(norms, "user_key").where(F.col("__norm") > 0)
-            .select("user_key", "tag", (F.col("weight") / F.col("__norm")).alias("w")))
-    seed_unit = unit.join(seeds.select("user_key").distinct(), "user_key", "left_semi")
-    centroid = seed_unit.groupBy("tag").agg(F.sum("w").alias("c"))
-    c_norm = centroid.agg(F.sqrt(F.sum(F.col("c") ** 2))).first()[0] or 0.0
-    others = unit.join(seeds.select("user_key").distinct(), "user_key", "left_anti")
-    scores = (others.join(small_side(centroid), "tag")
-              .groupBy("user_key").agg(F.sum(F.col("w") * F.col("c")).alias("__dot")))
-    if c_norm == 0.0:
-        scores = scores.limit(0)
-    sims = scores.select("user_key", (F.col("__dot") / F.lit(c_norm or 1.0)).alias("similarity"))
-    ordered = sims.orderBy(F.col("similarity").desc(), F.col("user_key"))
-    if top is not None:
-        ordered = ordered.limit(top)
-    w = Window.orderBy(F.col("similarity").desc(), F.col("user_key"))
-    return ordered.select(F.row_number().over(w).cast("int").alias("rank"), "user_key", "similarity")
-
-
-def lookalike_audience(spark: SparkSession, base_dir: str, seed_tag: str | None = None,
-                       top: int = 100) -> DataFrame:
-    """The ``top`` users most similar to the users carrying ``seed_tag`` (by default
-    the app tag with the most users)."""
-    # Read three times below (seed choice, seed mean, scores): built once.
-    checkpoint_root(spark)
-    profiles = user_profiles(spark, base_dir).checkpoint()
+    unit = (profiles.join(norms, "user_key")
+            .select("user_key", "tag", F.when(F.col("__norm") > 0, F.col("weight") / F.col("__norm")).otherwise(0.0).alias("w")))
+    seed_keys = seeds.select("user_key").distinct()
+    centroid = unit.join(seed_keys, "user_key", "left_semi").groupBy("tag").agg(F.sum("w").alias("c"))
+    length = centroid.agg(F.sqrt(F.sum(F.col("c") ** 2))).first()[0] or 1.0
+    others = unit.join(seed_keys, "user_key", "left_anti")
+    return ranked(others.join(small_side(centroid), "tag", "left").groupBy("user_key")
+                  .agg((F.coalesce(F.sum(F.col("w") * F.col("c")), F.lit(0.0)) / length).alias("similarity")))
+
+
+def lookalike_audience(spark: SparkSession, base_dir: str, seed_tag: str | None = None) -> DataFrame:
+    """All other users, ranked by how similar they are to the users carrying ``seed_tag`` (by
+    default the app tag with the most users)."""
+    # Read several times below (seed choice, seed mean, scores): built once.
+    profiles = staged(build_profiles(spark, base_dir), "profiles")
     if seed_tag is None:
         tag_rows = most_common_app_tag(profiles).collect()
-        if not tag_rows:
-            return lookalike_scores(profiles, profiles.limit(0), top)
-        seed_tag = tag_rows[0]["tag"]
+        seed_tag = tag_rows[0]["tag"] if tag_rows else None
     seeds = profiles.where(F.col("tag") == F.lit(seed_tag)).select("user_key")
-    return lookalike_scores(profiles, seeds, top)
+    return lookalike_scores(profiles, seeds)

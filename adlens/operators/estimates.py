@@ -1,10 +1,8 @@
-"""Distinct counts per group from HyperLogLog++ sketches, exact where sketches are weak.
+"""Distinct counts per group from mergeable HyperLogLog sketches.
 
-A sketch per group is merged across tasks, so the shuffle carries one small
-buffer per group and task rather than every (group, value) pair. Sketches are
-least reliable for small groups (two values can share a register), so groups
-whose estimate is below ``exact_below`` are recounted exactly; only their rows
-are shuffled again, and their distinct pairs are bounded by the threshold.
+A sketch per group is merged across tasks, so the shuffle carries one small buffer per
+group and task rather than every (group, value) pair. Small groups are kept exactly
+inside the sketch, and the error of large ones stays near one percent.
 """
 
 from __future__ import annotations
@@ -14,22 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.lookup import small_side
-
-SKETCH_RSD = 0.01
-EXACT_BELOW = 2000
+SKETCH_BITS = 14
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, out: str = "users_est",
-                      rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW,
                       extra_aggs: Sequence = ()) -> DataFrame:
     """``keys`` + ``out`` (estimated distinct non-null ``value`` per group) + ``extra_aggs``."""
-    sketch = df.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd).cast("long").alias("__est"), *extra_aggs)
-    small = sketch.where(F.col("__est") < exact_below).select(*keys)
-    exact = (df.join(small_side(small), list(keys), "left_semi")
-             .groupBy(*keys).agg(F.count_distinct(value).alias("__exact")))
-    return (sketch.join(exact, list(keys), "left")
-            .withColumn(out, F.coalesce("__exact", "__est"))
-            .drop("__est", "__exact")
-            .select(*keys, out, *[c for c in sketch.columns if c not in (*keys, "__est")]))
+    return df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))).alias(out), *extra_aggs)

@@ -67,20 +67,17 @@ def unresolved_cells(events: DataFrame, area_cache: DataFrame) -> DataFrame:
 def area_cache_coverage(events: DataFrame, area_cache: DataFrame) -> DataFrame:
     """``(status, events, cells)``: each event is unlocated, a hit (areas not ''),
     empty (areas '') or a miss (no entry)."""
-    ev = events.select("long", "lat").withColumn("__loc", is_located())
-    # Located points are summed per coordinate pair before the cell lookup.
-    located = with_cell(ev.where("__loc").groupBy("long", "lat").agg(F.count("*").alias("n"))) \
-        .select("geohash", "n")
+    # Points are summed per coordinate pair before the cell lookup, all unlocated ones as one.
+    place = lambda c: F.when(is_located(), F.col(c)).alias(c)
+    points = events.select(place("long"), place("lat")).groupBy("long", "lat").agg(F.count("*").alias("n"))
+    located = with_cell(points).select(F.when(F.col("long").isNotNull(), F.col("geohash")).alias("geohash"), "n")
     cache = small_side(area_cache.select(F.col("geohash").alias("__cell"), "areas"))
     looked = located.join(cache, located["geohash"] == cache["__cell"], "left")
-    status = (F.when(F.col("__cell").isNull(), F.lit("miss"))
+    status = (F.when(F.col("geohash").isNull(), F.lit("unlocated")).when(F.col("__cell").isNull(), F.lit("miss"))
               .when(F.col("areas") == F.lit(""), F.lit("empty")).otherwise(F.lit("hit")))
-    located_report = (looked.groupBy(status.alias("status"))
+    return (looked.groupBy(status.alias("status"))
                       .agg(F.sum("n").cast("long").alias("events"),
                            F.count_distinct("geohash").alias("cells")))
-    unlocated = (ev.where(~F.col("__loc")).groupBy(F.lit("unlocated").alias("status"))
-                 .agg(F.count("*").alias("events"), F.lit(0).cast("long").alias("cells")))
-    return located_report.unionByName(unlocated)
 
 
 def geocode_business_areas(responses: DataFrame) -> DataFrame:
@@ -94,8 +91,9 @@ def geocode_business_areas(responses: DataFrame) -> DataFrame:
 def refresh_area_cache(area_cache: DataFrame, responses: DataFrame) -> DataFrame:
     """The cache with absent or '' entries filled from the latest usable response of
     their cell (largest fetched_at, then response_id); resolved entries are kept."""
-    cand = geocode_business_areas(responses).join(
-        responses.select("response_id", "fetched_at"), "response_id")
+    parsed = parse_bodies(responses)
+    cand = with_cell(parsed.where(usable(parsed))).select(
+        "response_id", "geohash", "fetched_at", F.col("area_names").alias("areas"))
     latest = (cand.groupBy("geohash")
               .agg(F.max(F.struct("fetched_at", "response_id", "areas")).alias("c"))
               .select("geohash", F.array_join(F.col("c.areas"), ",").alias("areas"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.identity import all_user_keys
+from adlens.operators.lookup import spread_join
 from adlens.session import checkpoint_root
 
 MAX_ROUNDS = 64
@@ -48,14 +49,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     m = sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(m, "u")
+    return (spread_join(sym.where(F.col("v") > F.col("u")), m, "u")
             .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     m = e.groupBy("a").agg(F.min("b").alias("m"))
-    linked = (e.join(m, "a").where(F.col("b") != F.col("m"))
+    linked = (spread_join(e, m, "a").where(F.col("b") != F.col("m"))
               .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return linked.unionByName(m.select("a", F.col("m").alias("b"))).distinct()
 
@@ -99,7 +100,7 @@ def component_members(labels: DataFrame) -> DataFrame:
 def member_rows(labels: DataFrame) -> DataFrame:
     """``(component, member_count, member)``, one row per member."""
     sizes = labels.groupBy("component").agg(F.count("*").alias("member_count"))
-    return labels.join(sizes, "component").select("component", "member_count",
+    return spread_join(labels, sizes, "component").select("component", "member_count",
                                                   F.col("id").alias("member"))
 
 
@@ -110,7 +111,8 @@ def component_sizes(labels: DataFrame, events: DataFrame) -> DataFrame:
     per_size = sizes.groupBy("member_count").agg(F.count("*").alias("components"))
     firsts = (event_ids(events).groupBy(F.col("ids")[0].alias("id"))
               .agg(F.count("*").alias("n")))
-    ev = (firsts.join(labels, "id").join(sizes, "component")
+    # Events are summed per identity first, so a giant identity is one row in the join with the sizes.
+    ev = (firsts.join(labels, "id").groupBy("component").agg(F.sum("n").alias("n")).join(sizes, "component")
           .groupBy("member_count").agg(F.sum("n").cast("long").alias("events")))
     return (per_size.join(ev, "member_count", "left")
             .select("member_count", "components",

@@ -35,10 +35,6 @@ def all_user_keys() -> Column:
     return F.array_compact(F.array(*_candidates()))
 
 
-def is_identified() -> Column:
-    return F.greatest(*[not_blank(F.col(c)) for c, _ in ID_PRIORITY])
-
-
 def with_user_key(events: DataFrame, name: str = "user_key") -> DataFrame:
     """Identified events only, each with its primary key."""
     return events.withColumn(name, primary_user_key()).where(F.col(name).isNotNull())

@@ -15,6 +15,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
+def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Joins on ``key`` where one value may hold a large share of the rows.
+
+    Spark splits a hot value only when both sides come straight from a shuffle. A side
+    that was grouped by the key would otherwise keep its partitions, so both are
+    joined on an expression of the key, which deals them anew."""
+    dealt = lambda name: F.concat(F.col(name).cast("string"), F.lit("|"))
+    return left.join(right.withColumnRenamed(key, "__key"), dealt(key) == dealt("__key"), how).drop("__key")
+
+
 def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its estimated size is within ``limit``;
     otherwise unchanged, so the join shuffles both sides (and adaptive execution

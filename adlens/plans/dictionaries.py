@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.session import work_path
+from adlens.sinks.history import path_exists
+from adlens.sinks.tables import replace_table
 from adlens.sources import dictionaries as d
 from adlens.sources.tables import (
     APP_DICT_LINES, APP_NAMES, DEVICE_DICT_LINES, STOPWORD_LINES, read_table,
@@ -33,13 +36,11 @@ def app_dict_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_app_dict(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """The app name table with the parsed dictionary published into it.
-
-    With ``target``, the merged table replaces the Parquet table there; the merge is
-    staged first, so the job never overwrites files it is reading."""
-    merged = d.publish_app_dict(read_table(spark, base_dir, APP_NAMES),
-                                read_table(spark, base_dir, APP_DICT_LINES))
-    if target is None:
-        return merged
-    from adlens.sinks.tables import replace_table
-    return replace_table(spark, merged, target)
+    """The published app name table after merging the parsed dictionary into it.
+
+    ``target`` is the published table, which the merged one replaces. Where there is none
+    yet, by default in the work folder, it starts from ``app_names``."""
+    target = target or work_path(spark, "app-names")
+    current = spark.read.parquet(target) if path_exists(spark, target) else read_table(spark, base_dir, APP_NAMES)
+    merged = d.publish_app_dict(current, read_table(spark, base_dir, APP_DICT_LINES))
+    return replace_table(spark, merged, target).select("appid", "app_name")

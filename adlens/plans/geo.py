@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo
+from adlens.session import work_path
+from adlens.sinks.history import path_exists
+from adlens.sinks.tables import replace_table
 from adlens.sources.geocoder import parse_geocode_responses as _parse
 from adlens.sources.tables import AREA_CACHE, BID_EVENTS, GEO_RESPONSES, read_table
 
@@ -39,13 +42,11 @@ def geocode_business_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_area_cache(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """The cache with missing or empty cells filled from stored responses.
 
-    With ``target``, the refreshed cache replaces the Parquet table there (staged
-    first, never overwriting files still being read)."""
-    merged = geo.refresh_area_cache(read_table(spark, base_dir, AREA_CACHE),
-                                    read_table(spark, base_dir, GEO_RESPONSES))
-    if target is None:
-        return merged
-    from adlens.sinks.tables import replace_table
+    ``target`` is the cache table, which the refreshed one replaces. Where there is none
+    yet, by default in the work folder, it starts from ``area_cache``."""
+    target = target or work_path(spark, "area-cache")
+    current = spark.read.parquet(target) if path_exists(spark, target) else read_table(spark, base_dir, AREA_CACHE)
+    merged = geo.refresh_area_cache(current, read_table(spark, base_dir, GEO_RESPONSES))
     return replace_table(spark, merged, target)
 
 

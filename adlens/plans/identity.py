@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import graph
-from adlens.operators.tags import ALL_FAMILIES, event_tag_rows, serialize_profiles, sum_tags
+from adlens.operators.tags import ALL_FAMILIES, event_tag_rows, sum_tags
 from adlens.operators.identity import with_user_key
-from adlens.plans.profiles import tag_inputs
+from adlens.operators.lookup import spread_join
+from adlens.plans.profiles import recorded, tag_inputs
 from adlens.schema import ID_COLUMNS
 from adlens.session import checkpoint_root
-from adlens.sinks.history import store_day_profiles
 from adlens.sources.tables import BID_EVENTS, read_table
 
 
@@ -57,8 +57,8 @@ def unified_profiles(spark: SparkSession, base_dir: str, day: str | None = None,
 
     Tags are first summed per primary ID (each event counted once, under its
     first ID), every member ID is added as a weight-0 tag, and the sums are then
-    relabelled to their component and summed again. With ``history`` and ``day``
-    the serialized profiles are stored under that day."""
+    relabelled to their component and summed again. The
+    serialized profiles are recorded for the day."""
     checkpoint_root(spark)
     events = read_table(spark, base_dir, BID_EVENTS)
     edges = graph.identity_edges(events.select(*ID_COLUMNS)).checkpoint()
@@ -68,11 +68,6 @@ def unified_profiles(spark: SparkSession, base_dir: str, day: str | None = None,
     members = edges.select(F.col("src").alias("user_key"), F.col("dst").alias("tag"),
                            F.lit(0).cast("long").alias("weight"))
     rows = per_primary.unionByName(members)
-    relabelled = rows.join(labels, rows["user_key"] == labels["id"]).select(
+    relabelled = spread_join(rows, labels.withColumnRenamed("id", "user_key"), "user_key").select(
         F.col("component").alias("user_key"), "tag", "weight")
-    profiles = sum_tags(relabelled)
-    if history is not None:
-        if day is None:
-            raise ValueError("a day is needed to store profiles")
-        store_day_profiles(spark, serialize_profiles(profiles), day, history)
-    return profiles
+    return recorded(sum_tags(relabelled), day, history)

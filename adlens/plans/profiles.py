@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from adlens.operators.tags import (
     ALL_FAMILIES, NO_GEO_FAMILIES, TagInputs, keyword_occurrences, profile_tags,
     serialize_profiles as _serialize,
 )
-from adlens.sinks.history import merge_day_profiles, read_history, store_day_profiles
+from adlens.session import work_path
+from adlens.sinks.history import path_exists, read_history, store_day_profiles, write_history
+from adlens.sinks.tables import staged
 from adlens.sources.dictionaries import load_app_dict, load_device_dict, load_stopwords
 from adlens.sources.tables import (
     APP_DICT_LINES, APP_NAMES, AREA_CACHE, BID_EVENTS, DAILY_PROFILES, DEVICE_DICT_LINES,
@@ -90,18 +93,25 @@ def business_area_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return family_profile(spark, base_dir, ["business_area"])
 
 
+def build_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seven tag families summed per primary user key."""
+    return family_profile(spark, base_dir, ALL_FAMILIES)
+
+
+def recorded(profiles: DataFrame, day: str | None, history: str | None) -> DataFrame:
+    """``profiles``, with each one's serialized form stored under ``day`` (today by default) in
+    ``history`` (a new one in the work folder by default), replacing that user and day."""
+    spark = profiles.sparkSession
+    profiles = staged(profiles, "profiles")
+    day = day or datetime.now(timezone.utc).date().isoformat()
+    store_day_profiles(spark, _serialize(profiles), day, history or work_path(spark, "profile-history"))
+    return profiles
+
+
 def user_profiles(spark: SparkSession, base_dir: str, day: str | None = None,
                   history: str | None = None) -> DataFrame:
-    """All seven tag families summed per primary user key.
-
-    With ``history`` and ``day``, each user's serialized profile is also stored under
-    that day in the partitioned profile history, replacing that user and day."""
-    profiles = family_profile(spark, base_dir, ALL_FAMILIES)
-    if history is not None:
-        if day is None:
-            raise ValueError("a day is needed to store profiles")
-        store_day_profiles(spark, _serialize(profiles), day, history)
-    return profiles
+    """All seven tag families summed per primary user key, and recorded for the day."""
+    return recorded(build_profiles(spark, base_dir), day, history)
 
 
 def user_profiles_no_geo(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,20 +121,20 @@ def user_profiles_no_geo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def serialize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user profile as one ``tag,weight,...`` string ordered by tag."""
-    return _serialize(user_profiles(spark, base_dir))
+    return _serialize(build_profiles(spark, base_dir))
 
 
 def upsert_daily_profiles(spark: SparkSession, base_dir: str, day: str = "2026-12-01",
                           history: str | None = None) -> DataFrame:
     """The profile history after merging the freshly built profiles of ``day``.
 
-    Without ``history`` the merge is computed from the ``daily_profiles`` table. With
-    ``history`` (a day-partitioned table) only that day's partition is rewritten in
-    place, staged first, and the whole table is returned as read back."""
-    fresh = _serialize(user_profiles(spark, base_dir))
-    if history is None:
-        return merge_day_profiles(read_table(spark, base_dir, DAILY_PROFILES), fresh, day)
-    store_day_profiles(spark, fresh, day, history)
+    ``history`` is a day-partitioned table, of which only that day's partition is
+    rewritten. Where there is none yet, by default in the work folder, it starts as a
+    copy of ``daily_profiles``. The whole table is returned as read back."""
+    history = history or work_path(spark, "profile-history")
+    if not path_exists(spark, history):
+        write_history(read_table(spark, base_dir, DAILY_PROFILES), history)
+    store_day_profiles(spark, _serialize(build_profiles(spark, base_dir)), day, history)
     return read_history(spark, history)
 
 
@@ -137,7 +147,7 @@ def latest_user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_audience_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users carrying each tag and its total weight."""
-    return (user_profiles(spark, base_dir).groupBy("tag")
+    return (build_profiles(spark, base_dir).groupBy("tag")
             .agg(F.count("*").alias("users"), F.sum("weight").cast("long").alias("weight")))
 
 
@@ -146,7 +156,7 @@ def approx_tag_audience(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Profile rows are already unique per (user, tag), so the user count is a plain
     row count: exact, and as cheap as any sketch."""
-    return (user_profiles(spark, base_dir).groupBy("tag")
+    return (build_profiles(spark, base_dir).groupBy("tag")
             .agg(F.count("*").alias("users_est"), F.sum("weight").cast("long").alias("weight")))
 
 
@@ -156,7 +166,7 @@ def top_tags_per_user(spark: SparkSession, base_dir: str, k: int = TOP_TAGS) ->
     The rank filter is planned as a group limit, so each task keeps at most ``k``
     rows per user before the shuffle."""
     w = Window.partitionBy("user_key").orderBy(F.col("weight").desc(), F.col("tag").asc())
-    return (user_profiles(spark, base_dir)
+    return (build_profiles(spark, base_dir)
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("user_key", "rank", "tag", "weight"))
@@ -173,7 +183,7 @@ def approx_top_keywords(spark: SparkSession, base_dir: str, support: float = 0.0
 
     Counts are exact: one aggregate of per-token totals (map-side combined); the
     grand total is a single scalar read back before the threshold filter."""
-    freq = keyword_frequencies(spark, base_dir).select("keyword", "occurrences")
+    freq = staged(keyword_frequencies(spark, base_dir).select("keyword", "occurrences"), "keyword-counts")
     total = freq.agg(F.sum("occurrences")).first()[0] or 0
     return (freq.where(F.col("occurrences") >= F.lit(float(total) * support))
             .select("keyword", F.col("occurrences").alias("occurrences_est")))

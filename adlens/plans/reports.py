@@ -19,9 +19,10 @@ from adlens.operators.identity import with_user_key
 from adlens.schema import ID_COLUMNS
 from adlens.session import work_path
 from adlens.sinks.reports import (
-    kpi_schema, read_kpi_text, read_partitioned_json, write_jdbc, write_kpi_text,
-    write_partitioned_json,
+    kpi_schema, one_line, read_partitioned_json, write_jdbc, write_kpi_text,
+    write_partitioned_json, write_text,
 )
+from adlens.sinks.tables import staged
 from adlens.sources.dictionaries import load_app_dict
 from adlens.sources.tables import APP_DICT_LINES, BID_EVENTS, read_table
 
@@ -76,9 +77,11 @@ def kpi_by_region_sql(spark: SparkSession, base_dir: str, out: str | None = None
 
 def _text_report(spark: SparkSession, report: DataFrame, key: str, name: str,
                  out: str | None) -> DataFrame:
-    path = out or work_path(spark, name)
-    write_kpi_text(report, key, path)
-    return read_kpi_text(spark, path, key)
+    """``report``, also written as text lines. What is returned comes from a typed copy, as a text
+    line cannot hold every key as it is."""
+    report = staged(report, name)
+    write_kpi_text(report, key, out or work_path(spark, name))
+    return report
 
 
 def kpi_by_carrier_report(events: DataFrame) -> DataFrame:
@@ -179,11 +182,11 @@ def region_count_lines(events: DataFrame) -> DataFrame:
 
 def region_event_counts_text(spark: SparkSession, base_dir: str,
                              out: str | None = None) -> DataFrame:
-    """``(count,(province,city))`` lines written as text (failing if ``out`` exists),
-    returned as read back."""
-    path = out or work_path(spark, "region_event_counts_text")
-    region_count_lines(_events(spark, base_dir)).write.mode("errorifexists").text(path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """``(count,(province,city))`` lines, also written as text (failing if ``out`` exists). Line
+    breaks within a name are escaped in the file only."""
+    lines = staged(region_count_lines(_events(spark, base_dir)), "region_event_counts")
+    write_text(lines.select(one_line(F.col("line")).alias("value")), out or work_path(spark, "region_event_counts_text"))
+    return lines
 
 
 def top_apps_by_spend(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

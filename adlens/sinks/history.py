@@ -28,10 +28,10 @@ def merge_day_profiles(history: DataFrame, profiles: DataFrame, day: str) -> Dat
     """``history`` with ``(user_key, day)`` rows replaced by ``profiles`` (user_key, tags)
     for ``day``; other users and days are kept."""
     new = profiles.select("user_key", F.lit(day).alias("day"), "tags")
-    # Rows repeated in the history are exact copies; one of each is kept.
-    kept = history.select(*HISTORY_COLUMNS).distinct().join(
-        new.select("user_key", "day"), ["user_key", "day"], "left_anti")
-    return kept.unionByName(new)
+    # Only the given day is compared; of its repeated rows, which are copies, one is kept.
+    rows, same = history.select(*HISTORY_COLUMNS), F.col("day").eqNullSafe(F.lit(day))
+    kept = rows.where(same).distinct().join(new.select("user_key"), "user_key", "left_anti")
+    return rows.where(~same).unionByName(kept.select(*HISTORY_COLUMNS)).unionByName(new)
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -66,7 +66,8 @@ def store_day_profiles(spark: SparkSession, profiles: DataFrame, day: str, histo
     day_rows.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
     try:
-        (staged.repartition("day").write.mode("overwrite")
+        # Every task writes its own file of the day, so a large day is written in parallel.
+        (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(history_path))
     except Exception as exc:

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.operators.funnel import COUNT_MEASURES, MEASURES, MONEY_MEASURES
 
 
+def one_line(text: Column) -> Column:
+    """``text`` with line breaks written as ``\\n`` and ``\\r``, so that it stays one line of a file."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def kpi_text_lines(report: DataFrame, key: str) -> DataFrame:
     """``key,v1,...,v9`` per group; counts as integers, money as shortest decimal text."""
-    parts = [F.col(key)] + [F.col(m).cast("string") for m in MEASURES]
+    parts = [one_line(F.col(key))] + [F.col(m).cast("string") for m in MEASURES]
     return report.select(F.concat_ws(",", *parts).alias("value"))
 
 

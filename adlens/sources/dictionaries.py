@@ -59,7 +59,7 @@ def load_device_dict(lines: DataFrame) -> DataFrame:
     """``(key, tag)`` from ``key<TAB>tag`` lines; trailing empty fields are dropped and
     lines left with fewer than two fields ignored."""
     fields = lines.select(
-        "line_no", F.split(F.regexp_replace("line", "\t+$", ""), "\t", -1).alias("f"))
+        "line_no", F.split(F.regexp_replace("line", r"\t+\z", ""), "\t", -1).alias("f"))
     return (fields.where(F.size("f") >= 2)
             .groupBy(F.col("f")[0].alias("key"))
             .agg(F.max_by(F.col("f")[1], "line_no").alias("tag")))
@@ -79,14 +79,12 @@ def load_stopwords(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("line").alias("word")).distinct()
 
 
-def upsert_by_key(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """``current`` with rows of ``updates`` replacing those of the same key, new keys added."""
-    cols = updates.columns
-    kept = current.select(*cols).join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*cols))
-
-
 def publish_app_dict(app_names: DataFrame, lines: DataFrame) -> DataFrame:
     """The app name table after publishing the dictionary: dictionary names replace
-    stored ones and new appids are added; other apps keep their names."""
-    return upsert_by_key(app_names.select("appid", "app_name"), load_app_dict(lines), "appid")
+    stored ones and new appids are added; other apps keep their names. ``updated_at``
+    moves only where a name does, so publishing again changes nothing."""
+    new = load_app_dict(lines).select("appid", F.col("app_name").alias("new"))
+    moved = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("app_name"))
+    return app_names.join(new, "appid", "full_outer").select(
+        "appid", F.coalesce("new", "app_name").alias("app_name"),
+        F.when(moved, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"))

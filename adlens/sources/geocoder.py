@@ -1,10 +1,9 @@
 """Stored reverse-geocoder responses: JSON bodies parsed with native JSON functions.
 
 Bodies are irregular: ``status`` is a number or a numeric string, ``businessarea``
-may be a string or ``[]``, and arrays may hold non-objects. Each level is first
-read with string-typed fields, which keeps nested values as their raw JSON text,
-so one odd item cannot null its whole array; object items are then parsed on
-their own.
+may be a string or ``[]``, and arrays may hold non-objects. A body is parsed once into
+a variant, which keeps the type of every value, so text that looks like an object or
+an array is still text.
 """
 
 from __future__ import annotations
@@ -12,23 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOP = "status string, regeocode string"
-_REGEOCODE = "pois array<string>, addressComponent string"
-_ADDRESS = "businessAreas array<string>"
-_POI = "businessarea string, type string"
-_AREA = "name string"
+def _field(value: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(value, f"$.{path}", kind)
 
 
-def _is_object_text(c: Column) -> Column:
-    return F.coalesce(F.ltrim(c).startswith("{"), F.lit(False))
+def _is(value: Column, kind: str) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
 
 
-def _objects(items: Column, schema: str) -> Column:
-    """Parse the object items of an array of raw JSON texts, skipping all others."""
-    parsed = F.transform(F.filter(F.coalesce(items, F.array().cast("array<string>")),
-                                  _is_object_text),
-                         lambda x: F.from_json(x, schema))
-    return F.filter(parsed, lambda x: x.isNotNull())
+def _objects(value: Column, path: str) -> Column:
+    """The object items of the array at ``path``; none if there is no array."""
+    items = F.coalesce(_field(value, path, "array<variant>"), F.array().cast("array<variant>"))
+    return F.filter(items, lambda x: _is(x, "OBJECT"))
+
+
+def _text(value: Column, name: str) -> Column:
+    """The field ``name`` if it is a JSON string; null for numbers, arrays and other values."""
+    return F.when(_is(_field(value, name), "STRING"), _field(value, name, "string"))
 
 
 def parse_bodies(responses: DataFrame, body: str = "body") -> DataFrame:
@@ -42,25 +41,21 @@ def parse_bodies(responses: DataFrame, body: str = "body") -> DataFrame:
     * ``area_names``: string ``name`` of each object item of
       ``regeocode.addressComponent.businessAreas``
     """
-    top = F.from_json(F.col(body), _TOP)
-    step1 = responses.withColumn("__top", top)
-    reg_text = F.col("__top.regeocode")
-    reg_is_obj = _is_object_text(reg_text)
-    reg = F.when(reg_is_obj, F.from_json(reg_text, _REGEOCODE))
-    step2 = step1.withColumn("__reg", reg).withColumn(
-        "__reg_keys", F.when(reg_is_obj, F.size(F.from_json(reg_text, "map<string,string>"))))
-    address = F.when(_is_object_text(F.col("__reg.addressComponent")),
-                     F.from_json(F.col("__reg.addressComponent"), _ADDRESS))
-    step3 = step2.withColumn("__addr", address)
-    area_objs = _objects(F.col("__addr.businessAreas"), _AREA)
-    return (step3
-            .withColumn("status", F.col("__top.status").try_cast("int"))
-            .withColumn("has_regeocode", F.coalesce(F.col("__reg_keys") > 0, F.lit(False)))
-            .withColumn("has_pois_array", F.col("__reg.pois").isNotNull())
-            .withColumn("pois", _objects(F.col("__reg.pois"), _POI))
-            .withColumn("area_names", F.transform(
-                F.filter(area_objs, lambda a: a["name"].isNotNull()), lambda a: a["name"]))
-            .drop("__top", "__reg", "__reg_keys", "__addr"))
+    # Read as the only item of an array, a body with anything after its object is malformed.
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
+    value, number = F.col("__value"), F.col("__status")
+    return (responses.withColumn("__items", items)
+            .withColumn("__value", F.when((F.size("__items") == 1) & _is(F.col("__items")[0], "OBJECT"), F.col("__items")[0]))
+            .withColumn("__status", _field(value, "status", "string").try_cast("double"))
+            .withColumn("status", F.when(number == F.floor(number), number.try_cast("int")))
+            .withColumn("has_regeocode", _is(_field(value, "regeocode"), "OBJECT<")
+                        & ~F.schema_of_variant(_field(value, "regeocode")).eqNullSafe("OBJECT<>"))
+            .withColumn("has_pois_array", _is(_field(value, "regeocode.pois"), "ARRAY"))
+            .withColumn("pois", F.transform(_objects(value, "regeocode.pois"), lambda p: F.struct(
+                _field(p, "businessarea", "string").alias("businessarea"), _text(p, "type").alias("type"))))
+            .withColumn("area_names", F.filter(F.transform(
+                _objects(value, "regeocode.addressComponent.businessAreas"), lambda a: _text(a, "name")), lambda n: n.isNotNull()))
+            .drop("__items", "__value", "__status"))
 
 
 def parse_geocode_responses(responses: DataFrame) -> DataFrame:

@@ -24,12 +24,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
-    """Expose tables as temporary views under their own names, for SQL use."""
-    for n in names:
-        read_table(spark, base_dir, n).createOrReplaceTempView(n)
-
-
 def scan_ad_events(spark: SparkSession, path: str, view: str | None = "ad") -> DataFrame:
     """The Parquet event table at ``path``, also exposed as the SQL view ``view``."""
     df = spark.read.parquet(path)

@@ -11,6 +11,8 @@ now are consumed (``availableNow``) and returns the current result.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from adlens.operators import graph
 from adlens.operators.funnel import exact_key, measure_aggregates
 from adlens.operators.identity import with_user_key
+from adlens.operators.lookup import spread_join
 from adlens.operators.tags import ALL_FAMILIES, event_tag_rows, serialize_profiles
 from adlens.plans.profiles import tag_inputs
 from adlens.schema import ID_COLUMNS
@@ -26,7 +29,7 @@ from adlens.sinks.history import store_day_profiles
 from adlens.sinks.reports import kpi_schema
 from adlens.sources.tables import BID_EVENTS, table_path
 from adlens.streaming.source import event_stream
-from adlens.streaming.state_tables import read_update_log, write_update_batch
+from adlens.streaming.state_tables import read_update_batch, read_update_log, write_update_batch
 
 PROFILE_SCHEMA = T.StructType([T.StructField("user_key", T.StringType()),
                                T.StructField("tag", T.StringType()),
@@ -87,8 +90,10 @@ def stream_user_profiles(spark: SparkSession, base_dir: str, out: str | None = N
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """User tag profiles kept current as events arrive.
 
-    With ``history`` and ``day``, each batch also refreshes the stored day profile
-    of the users it changed."""
+    Each batch also refreshes the stored day profile of the users it changed, under ``day``
+    (today by default) in ``history`` (a new one in the work folder by default)."""
+    history = history or work_path(spark, "profile-history")
+    day = day or datetime.now(timezone.utc).date().isoformat()
     out, checkpoint = _paths(spark, "stream_user_profiles", out, checkpoint)
     inputs = tag_inputs(spark, base_dir, ALL_FAMILIES)
     ev = event_stream(spark, table_path(base_dir, BID_EVENTS), max_files_per_trigger)
@@ -97,11 +102,9 @@ def stream_user_profiles(spark: SparkSession, base_dir: str, out: str | None = N
 
     def batch(df: DataFrame, bid: int) -> None:
         write_update_batch(df, out, bid)
-        if history is not None and day is not None:
-            changed = df.select("user_key").distinct()
-            current = read_update_log(spark, out, ["user_key", "tag"], PROFILE_SCHEMA)
-            touched = current.join(changed, "user_key", "left_semi")
-            store_day_profiles(spark, serialize_profiles(touched), day, history)
+        changed = read_update_batch(spark, out, bid).select("user_key").distinct()
+        current = read_update_log(spark, out, ["user_key", "tag"], PROFILE_SCHEMA)
+        store_day_profiles(spark, serialize_profiles(current.join(changed, "user_key", "left_semi")), day, history)
 
     _run(agg, batch, checkpoint)
     return read_update_log(spark, out, ["user_key", "tag"], PROFILE_SCHEMA)
@@ -123,7 +126,7 @@ def label_changes(prev: DataFrame | None, edges: DataFrame) -> DataFrame:
     solved = graph.connected_components(edges.unionByName(links))
     mapping = (solved.select(F.col("id").alias("__old"), F.col("component").alias("__new"))
                .where(F.col("__old") != F.col("__new")))
-    moved = (prev.join(mapping, prev["component"] == mapping["__old"], "inner")
+    moved = (spread_join(prev, mapping.withColumnRenamed("__old", "component"), "component")
              .select("id", F.col("__new").alias("component")))
     fresh = solved.join(prev.select("id"), "id", "left_anti")
     return moved.unionByName(fresh)

@@ -21,6 +21,11 @@ def write_update_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
 
 
+def read_update_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return spark.read.parquet(f"{out.rstrip('/')}/batch={batch_id}")
+
+
 def read_update_log(spark: SparkSession, out: str, keys: Sequence[str],
                     schema: T.StructType, before: int | None = None) -> DataFrame:
     """The newest row of each key over the batches written to ``out`` (only those

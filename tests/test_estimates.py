@@ -59,3 +59,9 @@ def test_heavy_keywords(spark, request, which):
             assert k in got
     for k, v in got.items():
         assert exact[k] >= 0.0005 * n and abs(v - exact[k]) <= 0.0005 * n
+
+
+def test_large_group_estimate_is_close(spark):
+    from adlens.operators.estimates import distinct_estimate
+    rows = spark.range(400_000).selectExpr("'one' as k", "cast(id % 150000 as string) as v")
+    assert abs(distinct_estimate(rows, ["k"], "v").first()["users_est"] - 150_000) < 0.05 * 150_000

@@ -149,3 +149,16 @@ def test_geo_queries_match_sql(spark, request, name, which):
     got = getattr(geo_plans, name)(spark, base)
     want = rows_of_duck(duck_views(base), load_sql(name))
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_odd_json_values(spark):
+    from adlens.sources.geocoder import parse_geocode_responses
+    area = lambda names: '{"status": "1", "regeocode": {"addressComponent": {"businessAreas": %s}, "pois": []}}' % names
+    poi = lambda items: '{"status": 1.0, "regeocode": {"pois": %s}}' % items
+    bodies = [area('[{"name": []}, {"name": 5}, {"name": "A"}, [], "{}"]'), poi('[{"type": []}, {"type": 5}, {"type": "a;b", "businessarea": []}, "{\\"type\\": 1}"]'),
+              '{"status": 1} stray', '{"status": 1}{"status": 2}', '{"status": "1.5"}', "[1]", None]
+    table = spark.createDataFrame(list(enumerate(bodies)), "response_id bigint, body string")
+    rows = {r["response_id"]: r for r in parse_geocode_responses(table).collect()}
+    assert rows[0]["area_names"] == ["A"] and rows[0]["status"] == 1
+    assert [tuple(p) for p in rows[1]["pois"]] == [(None, None), (None, None), ("[]", "a;b")] and rows[1]["status"] == 1
+    assert all(rows[i]["status"] is None and rows[i]["pois"] == [] for i in range(2, 7))

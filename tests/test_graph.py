@@ -131,7 +131,7 @@ def test_unified_profile_small(spark, tmp_path):
 
 def test_unified_total_weight_equals_user_profiles(spark, sf_dir):
     from pyspark.sql import functions as F
-    u = profiles.user_profiles(spark, sf_dir).agg(F.sum("weight")).first()[0]
+    u = profiles.build_profiles(spark, sf_dir).agg(F.sum("weight")).first()[0]
     v = identity.unified_profiles(spark, sf_dir).agg(F.sum("weight")).first()[0]
     assert u == v
 
@@ -144,3 +144,20 @@ def test_graph_queries_match_sql(spark, sf_dir, name):
     got = getattr(identity, name)(spark, sf_dir)
     want = rows_of_duck(duck_views(sf_dir), load_sql(name))
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_a_hot_key_is_split(spark):
+    from adlens.operators.lookup import spread_join
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 5 = 0, cast(id as string), 'hot') as k", "uuid() as v")
+        joined = spread_join(rows, rows.groupBy("k").count(), "k")
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

@@ -38,14 +38,14 @@ def test_click_model_scores_held_out_impressions(spark, sf_dir):
 
 def test_segments_cover_every_user_once(spark, sf_dir):
     seg = audience.audience_segments(spark, sf_dir, k=4)
-    users = profiles.user_profiles(spark, sf_dir).select("user_key").distinct().count()
+    users = profiles.build_profiles(spark, sf_dir).select("user_key").distinct().count()
     rows = seg.collect()
     assert len(rows) == users == len({r["user_key"] for r in rows})
     assert {r["segment"] for r in rows} <= set(range(4))
 
 
 def test_lookalike_matches_brute_force(spark, sf_dir):
-    prof = profiles.user_profiles(spark, sf_dir).collect()
+    prof = profiles.build_profiles(spark, sf_dir).collect()
     by_user = {}
     for r in prof:
         by_user.setdefault(r["user_key"], {})[r["tag"]] = float(r["weight"])
@@ -77,8 +77,8 @@ def test_lookalike_matches_brute_force(spark, sf_dir):
         if any(k in centroid for k in uv):
             sims.append((u, dot / cn))
     sims.sort(key=lambda x: (-x[1], x[0]))
-    got = audience.lookalike_audience(spark, sf_dir, top=20).collect()
-    assert [r["rank"] for r in got] == list(range(1, 21))
+    got = sorted(audience.lookalike_audience(spark, sf_dir).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, len(by_user) - len(seeds) + 1))
     for r, (u, s) in zip(got, sims[:20]):
         assert r["user_key"] == u and math.isclose(r["similarity"], s, rel_tol=1e-9)
 
@@ -99,3 +99,11 @@ def test_win_model_learns_a_planted_signal(spark):
     scored = audience.score_win_probability(ev, reg=0.001).collect()
     correct = sum(1 for r in scored if r["predicted"] == r["won"])
     assert len(scored) > 300 and correct / len(scored) > 0.9
+
+
+def test_every_tag_of_a_user_counts(spark):
+    rows = [("u", f"T{i}", 100 - i) for i in range(80)] + [("v", "T79", 1)]
+    tags = {r["user_key"]: r["user_tags"] for r in audience._user_tags(
+        spark.createDataFrame(rows, "user_key string, tag string, weight bigint"), 1 << 14).collect()}
+    assert set(tags["v"]) <= set(tags["u"]) and len(set(tags["u"])) >= 78
+    assert len(tags["u"]) > len(set(tags["u"]))

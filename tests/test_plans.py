@@ -29,7 +29,7 @@ def test_filter_reaches_scan(spark, sf_dir):
 
 
 def test_profiles_broadcast_dictionaries_and_stay_in_jvm(spark, sf_dir):
-    text = plan_text(profiles.user_profiles(spark, sf_dir))
+    text = plan_text(profiles.build_profiles(spark, sf_dir))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
     for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]:
@@ -53,7 +53,7 @@ def test_profiles_without_broadcasts_match(spark, sf_dir, monkeypatch):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = profiles.user_profiles(spark, sf_dir)
+        df = profiles.build_profiles(spark, sf_dir)
         assert "SortMergeJoin" in plan_text(df)
         got = rows_of_spark(df)
     finally:

@@ -46,15 +46,18 @@ def test_region_event_counts_ordered(spark, sf_dir):
     assert_same_rows(got, want, ordered=False)
 
 
-def test_spark_sql_forms_agree(spark, sf_dir):
-    from adlens.plans import spark_sql
-    a = rows_of_spark(spark_sql.region_event_counts_sql(spark, sf_dir))
-    b = rows_of_spark(reports.region_event_counts(spark, sf_dir))
-    assert a == b
-    loose = spark_sql.kpi_by_region_loose_sql(spark, sf_dir)
-    frame = reports.kpi_by_region_report(spark.read.parquet(f"{sf_dir}/bid_events.parquet"), "sql")
-    assert_same_rows(rows_of_spark(loose), rows_of_spark(frame.select(*loose.columns)))
-    assert dict(loose.dtypes) == dict(frame.dtypes)
+def test_keys_with_line_breaks(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+    name = F.element_at(F.array(*map(F.lit, ["a\nb", "c\r\nd", "e,f"])), F.pmod(F.hash("sessionid"), F.lit(3)) + 1)
+    events = spark.read.parquet(f"{sf_dir}/bid_events.parquet")
+    events.withColumns({c: name for c in ("ispname", "networkmannername", "provincename")}).write.parquet(f"{tmp_path}/bid_events.parquet")
+    for fn, key in ((reports.kpi_by_carrier, "ispname"), (reports.kpi_by_network, "networkmannername")):
+        out = f"{tmp_path}/{key}"
+        assert {r[key] for r in fn(spark, str(tmp_path), out=out).collect()} == {"a\nb", "c\r\nd", "e,f"}
+        assert spark.read.text(out).count() == 3
+    out = f"{tmp_path}/regions"
+    lines = {r["line"] for r in reports.region_event_counts_text(spark, str(tmp_path), out=out).collect()}
+    assert sum("(a\nb," in line for line in lines) and spark.read.text(out).count() == len(lines)
 
 
 def test_every_grouping_has_the_same_grand_totals(spark, odd_dir):

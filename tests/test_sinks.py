@@ -13,7 +13,6 @@ from adlens.sinks.history import read_history, store_day_profiles
 from adlens.sinks.reports import (
     kpi_schema, read_kpi_text, read_partitioned_json, write_kpi_text, write_partitioned_json,
 )
-from adlens.sinks.tables import replace_table
 from adlens.plans import dictionaries, geo, profiles
 
 from conftest import assert_same_rows, rows_of_spark
@@ -73,17 +72,37 @@ def test_user_profiles_recorded_for_day(spark, sf_dir):
     assert stored.count() == prof.select("user_key").distinct().count()
 
 
-def test_replace_table_is_idempotent(spark, sf_dir):
+def test_publishing_again_changes_nothing(spark, sf_dir):
     target = tempfile.mkdtemp(prefix="adlens-tbl-") + "/app_names"
-    spark.read.parquet(os.path.join(sf_dir, "app_names.parquet")).write.parquet(target)
     once = rows_of_spark(dictionaries.publish_app_dict(spark, sf_dir, target=target))
-    # Publishing into the already published table changes nothing.
-    from adlens.sources.dictionaries import publish_app_dict as merge
-    lines = spark.read.parquet(os.path.join(sf_dir, "app_dict_lines.parquet"))
-    twice = rows_of_spark(replace_table(spark, merge(spark.read.parquet(target), lines), target))
-    assert_same_rows(twice, once)
-    ids = [r[0] for r in once]
-    assert len(ids) == len(set(ids))
+    stored = rows_of_spark(spark.read.parquet(target))
+    assert [c for c, _ in spark.read.parquet(target).dtypes] == ["appid", "app_name", "updated_at"]
+    assert_same_rows(rows_of_spark(dictionaries.publish_app_dict(spark, sf_dir, target=target)), once)
+    assert_same_rows(rows_of_spark(spark.read.parquet(target)), stored)
+    assert len({r[0] for r in once}) == len(once)
+
+
+def test_profiles_are_stored_as_registered(spark, sf_dir, monkeypatch):
+    from adlens.plans import identity
+    from adlens.sinks.history import read_history
+    paths = []
+    keep = lambda s, name, make=profiles.work_path: paths.append(make(s, name)) or paths[-1]
+    monkeypatch.setattr(profiles, "work_path", keep)
+    for fn in (profiles.user_profiles, identity.unified_profiles):
+        keys = {r["user_key"] for r in fn(spark, sf_dir).select("user_key").distinct().collect()}
+        assert {r["user_key"] for r in read_history(spark, paths[-1]).collect()} == keys
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    from adlens.sinks.history import store_day_profiles
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        rows = spark.range(60_000).selectExpr("cast(id as string) user_key", "sha2(cast(id as string), 256) tags").repartition(4)
+        store_day_profiles(spark, rows, "2026-12-08", f"{tmp_path}/h")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len([f for f in os.listdir(f"{tmp_path}/h/day=2026-12-08") if f.endswith(".parquet")]) > 1
 
 
 def test_refresh_cache_replaces_table(spark, sf_dir):
