@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.staging import staged
 from adlens.llm.words import BASE, Words, mixed, pieces, words_of
 from adlens.operators.lookup import small_side
+from adlens.sinks.tables import staged
 
 BUCKETS = 1 << 19
 SMOOTHING = 0.5
@@ -58,7 +58,7 @@ def fit_ratio(rows: DataFrame) -> np.ndarray:
 
     All rows are counted in Spark; the driver gets ``BUCKETS`` counts at most."""
     table = (rows.mapInArrow(_count, "bucket bigint, every bigint, wanted bigint").groupBy("bucket")
-             .agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")).toPandas())
+             .agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")).toArrow().to_pandas())
     ratio = np.zeros(BUCKETS, np.float32)
     if not table.wanted.any():
         return ratio

@@ -108,7 +108,7 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
     rows = rows.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
     table = (rows.mapInArrow(_count, "kind bigint, bucket bigint, clean bigint, toxic bigint, contexts bigint")
              .groupBy("kind", "bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
-                                            F.bit_count(F.bit_or("contexts")).alias("contexts")).toPandas())
+                                            F.bit_count(F.bit_or("contexts")).alias("contexts")).toArrow().to_pandas())
     share = (table.toxic.sum() + 1) / (table.toxic.sum() + table.clean.sum() + 2)
     # How many different words came before, from the share of bits that are still free.
     different = -64 * np.log(1 - np.minimum(table.contexts, 63.5) / 64)
