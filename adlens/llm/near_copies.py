@@ -31,6 +31,7 @@ from pyspark.sql import Window
 
 from adlens.llm.words import BASE, STEP, mixed, pieces, shingle_sets, words_of
 from adlens.operators.graph import connected_components
+from adlens.operators.lookup import small_side
 from adlens.sinks.tables import staged
 
 
@@ -193,8 +194,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     rows = staged(_classes(texts, words), "shingle-sizes")
     reps = staged(rows.where((F.col("n") > 0) & F.col("id").isNotNull()).groupBy("high", "low", "n")
                   .agg(F.min("id").alias("id")), "shingle-classes")
-    maybe = reps.join(_agreeing(texts, words, percent), "high", "left_semi").select("id")
-    sets = staged(_sets(texts.join(maybe, "id", "left_semi"), words), "shingle-sets")
+    # Written first, its size is known: while it is small, the texts need no shuffle.
+    maybe = staged(reps.join(_agreeing(texts, words, percent), "high", "left_semi").select("id"), "shingle-maybe")
+    sets = staged(_sets(texts.join(small_side(maybe), "id", "left_semi"), words), "shingle-sets")
 
     # Only n-grams that several sets hold can link any; a set's other ones come first in its order.
     # The size is taken first: else every n-gram's row would carry the whole set along.

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import decontamination, near_copies, pieces, private_data, quality
+from adlens.operators.lookup import small_side
 from adlens.sinks.tables import staged
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the IDs in ``rejected``. Documents without an ID stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the IDs in ``rejected``. Documents without an ID stay.
+
+    The IDs are written first, so that their size is known and a small list spares the texts a shuffle."""
+    ids = staged(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(small_side(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
