@@ -1,6 +1,7 @@
 """Benchmark items that turn up in documents, also when edited.
 
-Items and document windows of their size are compared as sequences of words. A random walk
+Items and document windows of their size are compared as sequences of words. Windows reach
+over both ends of a document, as it may hold no more than a shortened item. A random walk
 (the CGK embedding) copies each sequence to a longer one: at every step it writes the
 current word, and a random function of step and word says whether to move on. Few edits
 between two sequences leave few differing places between their walks. Hashes of a few
@@ -31,6 +32,8 @@ WALKS = 24
 PLACES = 3
 FILTER_WORDS = 1 << 16
 BLOCK_BYTES = 32 << 20
+#: Stands in place of words before and after each text, and equals no word of an item.
+FILLER = np.uint64(0xA24BAED4963EE407)
 
 
 class Items(NamedTuple):
@@ -85,7 +88,7 @@ def fewest_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def index_items(ids: list, texts: list[str | None]) -> Items:
     words = words_of(pa.array(texts, pa.string()))
     sets = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-    known: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(FILTER_WORDS, np.uint64))
+    known: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(FILTER_WORDS + 1, np.uint64))  # the last is for fillers
     different: dict[int, int] = {}
     tables: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
     for k, own in enumerate(sets):
@@ -98,36 +101,52 @@ def index_items(ids: list, texts: list[str | None]) -> Items:
     return Items(ids, sets, dict(known), different, {size: dict(t) for size, t in tables.items()})
 
 
+def _spaced(words: Words, spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts with ``spare`` fillers before, between and after them, so that windows
+    can begin before a text and run past its end. Also which are words, and the text that each
+    place belongs to; fillers belong to the text that follows."""
+    sizes = np.diff(words.first)
+    text_of = np.repeat(np.arange(len(sizes) + 1), np.append(sizes, 0) + spare)
+    real = np.zeros(len(text_of), bool)
+    real[np.arange(len(words.hashes)) + spare * (np.repeat(np.arange(len(sizes)), sizes) + 1)] = True
+    hashes = np.full(len(text_of), FILLER)
+    hashes[real] = words.hashes
+    return hashes, real, text_of
+
+
 def _found(words: Words, items: Items) -> Iterator[tuple[int, int, int, int]]:
     """``(text, item, edits, end)`` of each item in each text."""
-    place = (words.hashes % np.uint64(FILTER_WORDS)).astype(np.int64)
-    text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    spare = int(MOST_EDITS * max(items.tables, default=0) * 1.1)
+    hashes, real, text_of = _spaced(words, spare)
+    place = np.where(real, hashes % np.uint64(FILTER_WORDS), np.uint64(FILTER_WORDS)).astype(np.int64)
     near = defaultdict(list)
     for size, table in items.tables.items():
-        if len(words.hashes) < size:
+        if len(hashes) < size:
             continue
         # A window within the allowed edits shares at least that many words with the item: first
         # all items of this size are looked at together, then each by its bit.
         least, holders = size - int(MOST_EDITS * size * 1.1), items.known[size][place]
         total = np.concatenate([[0], np.cumsum(holders != 0, dtype=np.int32)])
         starts = np.flatnonzero(total[size:] - total[:-size] >= least)
-        starts = starts[text_of[starts] == text_of[starts + size - 1]]
+        ends = starts + size - 1
+        starts = starts[text_of[starts] == text_of[ends] - ~real[ends]]  # all words are of one text
         for some in np.array_split(starts, len(starts) // 4096 + 1):
             inside = holders[some[:, None] + np.arange(size)]
             shared = np.zeros(len(some), bool)
             for bit in np.flatnonzero(np.bitwise_or.reduce(items.known[size]) >> np.arange(64, dtype=np.uint64) & np.uint64(1)):
                 shared |= np.count_nonzero(inside & np.uint64(1 << int(bit)), axis=1) >= least
             # Nor can many different words become one that is said again and again.
-            words_in = np.sort(words.hashes[some[shared][:, None] + np.arange(size)], axis=1)
+            words_in = np.sort(hashes[some[shared][:, None] + np.arange(size)], axis=1)
             different = 1 + np.count_nonzero(np.diff(words_in, axis=1), axis=1)
             some = some[shared][different >= items.different[size] - size + least]
             if not len(some):
                 continue
-            keys = walk_hashes(words.hashes, some, size)
+            keys = walk_hashes(hashes, some, size)
             hit = np.isin(keys, np.fromiter(table, np.uint64, len(table)))
             for walk, window in zip(*np.nonzero(hit)):
+                text = int(text_of[some[window]])
                 for item in table[int(keys[walk, window])]:
-                    near[int(text_of[some[window]]), item].append(int(some[window]))
+                    near[text, item].append(int(some[window]) - spare * (text + 1))
     for (text, item), places in near.items():
         own, first, last = items.words[item], int(words.first[text]), int(words.first[text + 1])
         slack, best = int(MOST_EDITS * len(own)), (len(own) + 1, 0)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from adlens.llm.decontamination import MOST_EDITS, fewest_edits, find_items
 
@@ -32,6 +33,23 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
     assert len(found & want) >= 0.95 * len(want)
 
 
+@pytest.mark.parametrize("before, after", [(0, 0), (40, 0), (0, 40)])
+@pytest.mark.parametrize("cut", ["start", "end", "anywhere"])
+def test_shortened_items_are_found_at_the_ends_of_texts(spark, before, after, cut):
+    rng = random.Random(6)
+    items, rows = [prose(rng, rng.randint(12, 30)) for _ in range(40)], []
+    for k in range(200):
+        words = items[k % 40].split()
+        gone = int(MOST_EDITS * len(words))
+        left = {"start": range(gone, len(words)), "end": range(len(words) - gone),
+                "anywhere": sorted(rng.sample(range(len(words)), len(words) - gone))}[cut]
+        rows.append((k, " ".join([prose(rng, before), *(words[i] for i in left), prose(rng, after)])))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_items(docs, spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()}
+    assert found <= {(k, k % 40) for k in range(200)}
+    assert len(found) >= 0.95 * 200
+
+
 def test_edit_distance_matches_the_plain_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(50):
