@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from adlens.llm.words import pieces
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("head script style template noscript iframe object svg math select textarea button".split())
+SILENT = frozenset("head title script style template noscript iframe object svg select textarea button annotation annotation-xml".split())
+#: What can stand in a head. Anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta script style template noscript noframes".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr br img".split())
+                   "strong sub sup time tt u var wbr br img "
+                   "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+                   "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split())
 #: Elements that end an open paragraph, and those that end an open element of their own kind.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main menu nav ol p pre section table ul".split())
@@ -84,6 +88,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == ["head"] and tag not in IN_HEAD or tag == "body" and self.silent[:1] in (["head"], ["title"]):
+            self.silent = []
         if tag in SILENT:
             self.silent.append(tag)
         if self.silent:
@@ -117,6 +123,8 @@ class Page(HTMLParser):
             self._close(frozenset({tag}), frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.text.append(data)
             if self.links:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adlens.llm.main_text import extract_main_text, fit_tree, labelled_pages, main_text
+from adlens.llm.main_text import Page, extract_main_text, fit_tree, labelled_pages, main_text
 
 ARTICLE = "<h1>A &amp; B</h1><p>The first  paragraph\nof a story that goes on for a while.<br>More.</p>{}<p>Second one, <a href='/x'>with a link</a>.</p>"
 TEXT = "A & B\nThe first paragraph of a story that goes on for a while. More.\nSecond one, with a link."
@@ -27,6 +27,24 @@ def test_unclosed_tags_and_cut_pages(model):
     assert main_text("<title>x</title><article><h1>Head</h1><p><b>One.<br><p>Two.", model) == "Head\nOne.\nTwo."
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><meta charset='utf-8'><title>x</title><body>", "<head><title>x <b> y</title><style>p {}</style>",
+    "<head><noscript><img src='/x'></noscript><script>a</script><title>x</title><body>", "<head><title>x<body>", "<head><title>x</head>"])
+def test_heads_without_an_end_tag(model, start):
+    assert main_text(f"{start}<article>{ARTICLE.format('')}</article>", model) == TEXT
+
+
+def test_text_ends_a_head():
+    assert [e.blocks for e in Page("<head><title>x</title> Hello <b>there</b>").elements] == [[(0, "Hello there")]]
+
+
+def test_formulas_stay_in_their_sentence(model):
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow>"
+               "<annotation encoding='application/x-tex'>x = 1</annotation></semantics></math>")
+    page = f"<body><article><h1>Sums</h1><p>It follows that {formula} holds for all of them.</p></article>"
+    assert main_text(page, model) == "Sums\nIt follows that x=1 holds for all of them."
+
+
 def test_odd_rows(spark, model):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<"), (4, "u", f"<article><p>{'word ' * 50_000}</p></article>"), (5, "u", "<div>" * 3000)]
     table = spark.createDataFrame(rows, "page_id int, url string, html string")
