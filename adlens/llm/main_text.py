@@ -44,11 +44,12 @@ TAGS = [frozenset(t.split()) for t in ("body html", "div section", "p blockquote
 
 
 class Element:
-    """An element of a page, with its own text as blocks of ``(order, text)``."""
+    """An element of a page, with its own text as blocks of ``(order, text)``. ``names`` and ``above``
+    tell which of ``NAMES`` it matches itself, and which any element around it does."""
 
     __slots__ = ("tag", "names", "above", "parent", "blocks", "size", "linked", "mark")
 
-    def __init__(self, tag: str, names: str, above: str, parent: int, mark: str | None):
+    def __init__(self, tag: str, names: list[bool], above: list[bool], parent: int, mark: str | None):
         self.tag, self.names, self.above, self.parent, self.mark = tag, names, above, parent, mark
         self.blocks: list[tuple[int, str]] = []
         self.size = self.linked = 0
@@ -59,7 +60,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("html", "", "", -1, None)]
+        self.elements = [Element("html", [False] * len(NAMES), [False] * len(NAMES), -1, None)]
         self.open, self.text, self.order, self.links, self.silent = [0], [], 0, 0, []
         self.feed(html)
         self.close()
@@ -109,8 +110,8 @@ class Page(HTMLParser):
             given = dict(attrs)
             names = " ".join([tag, *(given.get(k) or "" for k in ("class", "id", "role"))]).lower()
             around = self.elements[self.open[-1]]
-            above = f"{around.above} {around.names}" if len(around.above) < 2000 else around.above
-            self.elements.append(Element(tag, names, above, self.open[-1], given.get("data-part")))
+            above = [a or b for a, b in zip(around.above, around.names)]
+            self.elements.append(Element(tag, [bool(n.search(names)) for n in NAMES], above, self.open[-1], given.get("data-part")))
             self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -133,7 +134,7 @@ class Page(HTMLParser):
 
 def _features(e: Element) -> list[float]:
     share = min(1.0, e.linked / e.size) if e.size else 0.0
-    return [1.0, *(bool(n.search(e.names)) for n in NAMES), *(bool(n.search(e.above)) for n in NAMES), *(e.tag in t for t in TAGS), share, share > 0.5,
+    return [1.0, *e.names, *e.above, *(e.tag in t for t in TAGS), share, share > 0.5,
             math.log1p(min(e.size, 2000)) / 8, e.size == 0]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adlens.llm.main_text import Page, extract_main_text, fit_tree, labelled_pages, main_text
+from adlens.llm.main_text import Page, _features, extract_main_text, fit_tree, labelled_pages, main_text
 
 ARTICLE = "<h1>A &amp; B</h1><p>The first  paragraph\nof a story that goes on for a while.<br>More.</p>{}<p>Second one, <a href='/x'>with a link</a>.</p>"
 TEXT = "A & B\nThe first paragraph of a story that goes on for a while. More.\nSecond one, with a link."
@@ -45,6 +45,12 @@ def test_formulas_stay_in_their_sentence(model):
     assert main_text(page, model) == "Sums\nIt follows that x=1 holds for all of them."
 
 
+def test_names_around_an_element_count_at_any_depth():
+    inside = "<div class='comments'><div><p>Some words."
+    short, long = (Page(f"<div class='{name}'>" * 40 + inside).elements[-1] for name in ("w", "w" * 100))
+    assert _features(long) == _features(short) != _features(Page("<div>" * 42 + "<p>Some words.").elements[-1])
+
+
 def test_odd_rows(spark, model):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<"), (4, "u", f"<article><p>{'word ' * 50_000}</p></article>"), (5, "u", "<div>" * 3000)]
     table = spark.createDataFrame(rows, "page_id int, url string, html string")
