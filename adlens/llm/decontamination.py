@@ -1,7 +1,8 @@
 """Benchmark items that turn up in documents, also when edited.
 
 Items and document windows of their size are compared as sequences of words. Windows reach
-over both ends of a document, as it may hold no more than a shortened item. A random walk
+over both ends of a document, as it may hold no more than a shortened item. Long items are
+looked for by their parts, one of which has no larger share of edits than the whole. A random walk
 (the CGK embedding) copies each sequence to a longer one: at every step it writes the
 current word, and a random function of step and word says whether to move on. Few edits
 between two sequences leave few differing places between their walks. Hashes of a few
@@ -28,8 +29,10 @@ from adlens.llm.words import BASE, Words, mixed, pieces, words_of
 MOST_EDITS = 0.2
 #: Independent walks, and places sampled from each. At the largest number of edits a place agrees
 #: in about half of all walks, so one of them agrees in all its places with a probability over 0.95.
+#: Over more than ``PART_WORDS`` words walks drift too far apart for that.
 WALKS = 24
 PLACES = 3
+PART_WORDS = 25
 FILTER_WORDS = 1 << 16
 BLOCK_BYTES = 32 << 20
 #: Stands in place of words before and after each text, and equals no word of an item.
@@ -37,14 +40,15 @@ FILLER = np.uint64(0xA24BAED4963EE407)
 
 
 class Items(NamedTuple):
-    """Some benchmark items: IDs, word hashes, and for each window size which items have a
-    word, as one of 64 bits for each item, the fewest different words of any, and the items that have a given hash of a given walk."""
+    """Some benchmark items: IDs, word hashes, and for each window size which parts of items have a
+    word, as one of 64 bits for each part, the fewest different words of any, and the parts that have
+    a given hash of a given walk, as item and first word."""
 
     ids: list
     words: list[np.ndarray]
     known: dict[int, np.ndarray]
     different: dict[int, int]
-    tables: dict[int, dict[int, list[int]]]
+    tables: dict[int, dict[int, list[tuple[int, int]]]]
 
 
 def window_size(words: int) -> int:
@@ -55,6 +59,12 @@ def window_size(words: int) -> int:
     return size
 
 
+def part_bounds(words: int) -> list[tuple[int, int]]:
+    """Where the parts of an item begin and end: as few as can be, and nearly equal."""
+    parts = -(-words // PART_WORDS)
+    return [(words * k // parts, words * (k + 1) // parts) for k in range(parts)]
+
+
 def walk_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """For each walk and each window of ``size`` words, a hash of the places that are sampled."""
     random = np.random.default_rng(size)
@@ -90,14 +100,14 @@ def index_items(ids: list, texts: list[str | None]) -> Items:
     sets = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
     known: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(FILTER_WORDS + 1, np.uint64))  # the last is for fillers
     different: dict[int, int] = {}
-    tables: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for k, own in enumerate(sets):
-        if len(own):
-            size = window_size(len(own))
-            known[size][own % np.uint64(FILTER_WORDS)] |= np.uint64(1 << k % 64)
-            different[size] = min(different.get(size, size), len(np.unique(own[:size])))
-            for key in np.unique(walk_hashes(own, np.zeros(1, np.int64), size)).tolist():
-                tables[size][key].append(k)
+    tables: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    parts = [(k, *cut) for k, own in enumerate(sets) for cut in part_bounds(len(own))]
+    for number, (k, first, last) in enumerate(parts):
+        own, size = sets[k][first:last], window_size(last - first)
+        known[size][own % np.uint64(FILTER_WORDS)] |= np.uint64(1 << number % 64)
+        different[size] = min(different.get(size, size), len(np.unique(own[:size])))
+        for key in np.unique(walk_hashes(own, np.zeros(1, np.int64), size)).tolist():
+            tables[size][key].append((k, first))
     return Items(ids, sets, dict(known), different, {size: dict(t) for size, t in tables.items()})
 
 
@@ -145,14 +155,14 @@ def _found(words: Words, items: Items) -> Iterator[tuple[int, int, int, int]]:
             hit = np.isin(keys, np.fromiter(table, np.uint64, len(table)))
             for walk, window in zip(*np.nonzero(hit)):
                 text = int(text_of[some[window]])
-                for item in table[int(keys[walk, window])]:
-                    near[text, item].append(int(some[window]) - spare * (text + 1))
+                for item, before in table[int(keys[walk, window])]:
+                    near[text, item].append(int(some[window]) - spare * (text + 1) - before)
     for (text, item), places in near.items():
         own, first, last = items.words[item], int(words.first[text]), int(words.first[text + 1])
         slack, best = int(MOST_EDITS * len(own)), (len(own) + 1, 0)
         runs = np.split(np.unique(places), np.flatnonzero(np.diff(np.unique(places)) > len(own)) + 1)
         for run in runs:
-            a, b = max(first, run[0] - slack), min(last, run[-1] + len(own) + 2 * slack)
+            a, b = max(first, run[0] - 2 * slack), min(last, run[-1] + len(own) + 3 * slack)
             edits, end = fewest_edits(own, words.hashes[a:b])
             best = min(best, (edits, int(a) + end - first))
         if best[0] <= slack:

@@ -37,7 +37,7 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
 @pytest.mark.parametrize("cut", ["start", "end", "anywhere"])
 def test_shortened_items_are_found_at_the_ends_of_texts(spark, before, after, cut):
     rng = random.Random(6)
-    items, rows = [prose(rng, rng.randint(12, 30)) for _ in range(40)], []
+    items, rows = [prose(rng, rng.randint(12, 60)) for _ in range(40)], []
     for k in range(200):
         words = items[k % 40].split()
         gone = int(MOST_EDITS * len(words))
@@ -50,6 +50,22 @@ def test_shortened_items_are_found_at_the_ends_of_texts(spark, before, after, cu
     assert len(found) >= 0.95 * 200
 
 
+@pytest.mark.parametrize("how", ["dropped", "doubled", "replaced"])
+def test_long_items_are_found_with_a_fifth_of_their_words_edited(spark, how):
+    rng = random.Random(7)
+    items, rows = [prose(rng, words) for words in range(200, 501, 20)], []
+    for k in range(4 * len(items)):
+        words = items[k % len(items)].split()
+        for at in sorted(rng.sample(range(len(words)), int(MOST_EDITS * len(words))), reverse=True):
+            words[at:at + 1] = {"dropped": [], "doubled": 2 * [words[at]], "replaced": ["edited"]}[how]
+        rows.append((k, f"{prose(rng, 30)} {' '.join(words)} {prose(rng, 40)}"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_items(docs, spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()}
+    want = {(k, k % len(items)) for k in range(len(rows))}
+    assert found <= want
+    assert len(found) >= 0.95 * len(want)
+
+
 def test_edit_distance_matches_the_plain_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(50):
