@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from adlens.llm.words import BASE, Words, mixed, pieces, words_of
+from adlens.sinks.tables import staged
 
 #: Edits that are allowed, as a share of an item's words.
 MOST_EDITS = 0.2
@@ -200,5 +201,6 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         item_type = to_arrow_type(items.schema["item"].dataType)
         return texts.mapInArrow(run, f"id {kinds[0]}, item {kinds[1]}, edits bigint, item_words bigint, end_word bigint")
 
-    return (reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
+    # Written block by block, so that the driver never holds the index of more than one.
+    return (reduce(DataFrame.unionByName, [staged(search(b), "benchmark-finds") for b in range(blocks)])
             .withColumnsRenamed({"id": id_col, "item": item_col}))

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from adlens.llm import decontamination
 from adlens.llm.decontamination import MOST_EDITS, fewest_edits, find_items
 
 
@@ -79,6 +81,19 @@ def test_edit_distance_matches_the_plain_recurrence():
         assert fewest_edits(item, text)[0] == min(row)
 
 
+def test_each_block_of_items_is_searched_before_the_next_is_indexed(spark, monkeypatch):
+    steps, rng = [], random.Random(8)
+    index, run = decontamination.index_items, DataFrameWriter.parquet
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "index_items", lambda *a: steps.append("index") or index(*a))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a: steps.append("write") or run(*a))
+    items = [(k, prose(rng, 20)) for k in range(30)]
+    docs = spark.createDataFrame(items, "doc_id int, text string")
+    found = find_items(docs, spark.createDataFrame(items, "item_id int, text string"))
+    assert len(steps) > 2 and steps == ["index", "write"] * (len(steps) // 2)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in range(30)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id int, text string")
     items = spark.createDataFrame([(1, "some words")], "item_id int, text string")
