@@ -15,28 +15,55 @@ from adlens.operators.lookup import small_side
 from adlens.sinks.tables import staged
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the IDs in ``rejected``. Documents without an ID stay.
+#: Numbers the rows of documents whose IDs repeat or are missing, until no stage drops documents any more.
+ROW = "__row"
 
-    The IDs are written first, so that their size is known and a small list spares the texts a shuffle."""
-    ids = staged(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(small_side(ids), "doc_id", "left_anti").select(docs.columns)
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, and the column that tells its rows apart: the ID, or ``ROW`` if IDs repeat or are missing.
+
+    Rows are written once with their number, as another read may deal them out otherwise."""
+    if ROW in docs.columns:
+        return docs, ROW
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        return docs, "doc_id"
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered"), ROW
+
+
+def _without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    """``docs`` but for the rows whose ``key`` is in ``rejected``.
+
+    The keys are written first, so that their size is known and a small list spares the texts a shuffle."""
+    keys = staged(rejected.select(key).distinct(), "rejected")
+    return docs.join(small_side(keys), key, "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents that resampling towards well-rated text leaves out, and blank ones."""
+    """Drops documents that resampling towards well-rated text leaves out, and blank ones. A label holds for all rows with its ID."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("wanted"))
-    return _without(docs, quality.select_quality(docs, labels).where(~F.col("kept")))
+    docs, key = _keyed(docs)
+    if key == ROW:
+        known = small_side(labels.where("wanted is not null").dropDuplicates(["doc_id"]))
+        labels = staged(docs.select(ROW, "doc_id").join(known, "doc_id").select(ROW, "wanted"), "row-labels")
+    return _without(docs, quality.select_quality(docs, labels, key).where(~F.col("kept")), key)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ID of each group of near copies. Rows that repeat an ID are one document."""
-    return _without(docs, near_copies.near_copies(docs).where("doc_id <> component_id"))
+    """Keeps the document with the smallest ID of each group of near copies, and one without an ID only if none has any."""
+    docs, key = _keyed(docs)
+    groups = near_copies.near_copies(docs, id_col=key)
+    if key == "doc_id":
+        return _without(docs, groups.where("doc_id <> component_id"), key)
+    places = docs.select(ROW, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place"))
+    first = groups.join(places, ROW).groupBy("component_id").agg(F.min("place").alias("place")).select(f"place.{ROW}")
+    return _without(docs, groups.join(first, ROW, "left_anti"), key)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark, whole or slightly edited."""
-    return _without(docs, decontamination.find_items(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")))
+    docs, key = _keyed(docs)
+    found = decontamination.find_items(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"), key)
+    return _without(docs, found, key).drop(ROW)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
