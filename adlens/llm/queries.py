@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, fingerprints, main_text, near_copies, pieces, private_data, quality, sharding, toxicity, warc
+from adlens.llm import alignment, decontamination, fingerprints, main_text, near_copies, pieces, private_data, quality, sharding, toxicity, warc
 from adlens.operators.lookup import small_side
 from adlens.session import work_path
+from adlens.sinks.tables import staged
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -91,3 +92,18 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     model = main_text.fit_tree(main_text.labelled_pages())
     texts = main_text.extract_main_text(_table(spark, base_dir, "pages"), model)
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document."""
+    left, right = (alignment.load_encoder(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    listed = lambda ids: F.array_join(ids.cast("array<string>"), ",")
+    total = lambda side: F.size(F.flatten(f"groups.{side}")).cast("bigint")
+    digest = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["left"]), F.lit("|"), listed(g["right"]))), ";")
+    groups = alignment.align_tokens(_table(spark, base_dir, "documents"), left, right)
+    rows = staged(groups.select(
+        "doc_id", total("left").alias("n_a"), total("right").alias("n_b"), F.size("groups").cast("bigint").alias("n_groups"),
+        F.size("groups").cast("bigint").alias("n_links"), F.when(F.size("groups") > 0, F.sha2(digest, 256)).otherwise("").alias("groups_sha256"),
+        alignment.links_of().alias("links")), "token-links")
+    return alignment.rate_links(rows).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
