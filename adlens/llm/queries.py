@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import alignment, decontamination, fingerprints, main_text, near_copies, pieces, private_data, quality, sharding, simhash, toxicity, warc
+from adlens.llm import alignment, decontamination, fingerprints, main_text, near_copies, phrases, pieces, private_data, quality, sharding, simhash, toxicity, warc
 from adlens.operators.lookup import small_side
 from adlens.session import work_path
 from adlens.sinks.tables import staged
@@ -112,3 +112,8 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in up to four bits."""
     return simhash.group_by_simhash(_table(spark, base_dir, "documents"), words=4, budget=4)
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two and three words of each language of the documents."""
+    return phrases.mine_phrases(_table(spark, base_dir, "documents"), least=10, covered=50, top=2000)
