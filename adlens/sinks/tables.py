@@ -8,12 +8,16 @@ from adlens.session import work_path
 from adlens.sinks.history import remove_own_folder
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     The work behind it runs once however often the result is used, and a lost executor
-    repeats only its own tasks. The files stay, as results may read them later."""
+    repeats only its own tasks. The files stay, as results may read them later. A caller that
+    knows when they are no longer needed passes ``made``, which gets the new folder, and
+    removes it with ``remove_own_folder``."""
     path = work_path(df.sparkSession, name)
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
