@@ -27,10 +27,12 @@ from adlens.sinks.tables import staged
 
 #: Words in a block, runs that a task sorts at a time, and runs that one quotient should get.
 BLOCK_WORDS = 1 << 20
-SORTED_RUNS = 1 << 22
+SORTED_RUNS = 1 << 21
 QUOTIENT_RUNS = 1 << 19
 LEAST_QUOTIENT_BITS = 8
-SLICE_BYTES = 1 << 22
+#: Bytes of text and words of a block that are worked on at a time.
+SLICE_BYTES = 1 << 21
+SLICE_WORDS = 1 << 17
 #: Signs that end a piece become commas, a tab becomes a blank, and A-Z lower case.
 BREAK = b","
 _signs = bytes.maketrans(b".;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b",,,,,,,,, abcdefghijklmnopqrstuvwxyz")
@@ -142,16 +144,17 @@ def _runs(blocks: DataFrame, filters: Filters) -> DataFrame:
                 codes = np.frombuffer(codes.as_buffer(), np.int32)
                 ids = np.zeros(int(codes.max(initial=0)) + 1, np.uint64)
                 ids[known.values.field("code").to_numpy()] = known.values.field("id").to_numpy()
-                ids = np.append(ids[codes], np.zeros(2, np.uint64))
-                pair = np.flatnonzero((ids[:-2] > 0) & (ids[1:-1] > 0))
-                triple = pair[ids[pair + 2] > 0]
-                at = np.concatenate([pair, triple])
-                third = np.concatenate([np.zeros(len(pair), np.uint64), ids[triple + 2]])
-                held.append(filters.cut(ids[at], ids[at + 1], third))
-                size += len(at)
-                if size >= SORTED_RUNS:
-                    yield sorted_filter(held)
-                    held, size = [], 0
+                for start in range(0, len(codes), SLICE_WORDS):
+                    own = np.append(ids[codes[start:start + SLICE_WORDS + 2]], np.zeros(2, np.uint64))[:SLICE_WORDS + 2]
+                    pair = np.flatnonzero((own[:-2] > 0) & (own[1:-1] > 0))
+                    triple = pair[own[pair + 2] > 0]
+                    at = np.concatenate([pair, triple])
+                    third = np.concatenate([np.zeros(len(pair), np.uint64), own[triple + 2]])
+                    held.append(filters.cut(own[at], own[at + 1], third))
+                    size += len(at)
+                    if size >= SORTED_RUNS:
+                        yield sorted_filter(held)
+                        held, size = [], 0
         if held:
             yield sorted_filter(held)
 

@@ -37,6 +37,7 @@ def plain(rows, least, covered, top):
 @pytest.mark.parametrize("block", [50, 1 << 20])
 def test_phrases_match_plain_counts(spark, monkeypatch, block):
     monkeypatch.setattr(phrases, "BLOCK_WORDS", block)
+    monkeypatch.setattr(phrases, "SLICE_WORDS", block)
     rng = random.Random(4)
     words = ["new", "York", "CITY", "the", "é", "汉字", "a-b", "\x1f", "\x85", "x" * 300]
     rows = [(None, None), ("en", ""), ("und", " \t ")]
