@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -103,7 +104,7 @@ def shared_ends(left: np.ndarray, right: np.ndarray, steps: int = PIECE_STEPS) -
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All IDs in a row, and where those of each text begin."""
     first = np.cumsum([0, *map(len, rows)])
-    return np.fromiter((i for r in rows for i in r), np.int32, first[-1]), first
+    return np.fromiter(chain.from_iterable(rows), np.int32, first[-1]), first
 
 
 def _ends(ids: np.ndarray, table: pa.Array) -> tuple[np.ndarray, memoryview]:
@@ -112,8 +113,14 @@ def _ends(ids: np.ndarray, table: pa.Array) -> tuple[np.ndarray, memoryview]:
     return np.frombuffer(offsets, np.int32)[:len(ids) + 1], memoryview(data or b"").cast("B")
 
 
-def _aligned(texts: list[str | None], left: Encoder, right: Encoder) -> pa.Array:
-    """For each text its groups of left and right IDs."""
+@lru_cache(maxsize=2)
+def _written(ids: int) -> pa.Array:
+    """Every ID in decimals, with each sign that may follow it."""
+    return pa.array([f"{i}{sign}" for sign in ",|;" for i in range(ids)], pa.binary())
+
+
+def _aligned(texts: list[str | None], left: Encoder, right: Encoder) -> list[pa.Array]:
+    """For each text the number of its left and right tokens, its groups and its links."""
     sides = []
     for encode, table in (_opened(left), _opened(right)):
         ids, first = _flat(encode([t or "" for t in texts]))
@@ -124,39 +131,51 @@ def _aligned(texts: list[str | None], left: Encoder, right: Encoder) -> pa.Array
         kept.append(bool(whole) and all(data[ends[first[k]]:ends[first[k + 1]]] == whole for _, first, _, ends, data in sides))
     parts = []
     for ids, first, table, _, _ in sides:
-        counts = np.diff(first)
-        ids = ids[np.repeat(kept, counts)]
-        parts.append((ids, np.append(0, np.cumsum(counts * kept)), _ends(ids, table)[0]))
-    (ids_l, first, ends_l), (ids_r, _, ends_r) = parts
-    at_l, at_r = shared_ends(ends_l[1:], ends_r[1:])
-    group = pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(np.append(0, at + 1), pa.int32()), pa.array(ids)) for at, ids in ((at_l, ids_l), (at_r, ids_r))],
-        ["left", "right"])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at_l, first), pa.int32()), group)
+        counts = np.diff(first) * kept
+        ids = ids[np.repeat(kept, np.diff(first))]
+        parts.append((ids, counts, _ends(ids, table)[0]))
+    (ids_l, count_l, ends_l), (ids_r, count_r, ends_r) = parts
+    last_l, last_r = shared_ends(ends_l[1:], ends_r[1:])
+
+    # In the written groups, a token stands behind those of its own row and of the other row's groups before it.
+    size = max(len(table) for _, _, table, _, _ in sides)
+    sizes_l, sizes_r = np.diff(last_l, prepend=-1), np.diff(last_r, prepend=-1)
+    signs = np.empty(len(ids_l) + len(ids_r), np.int32)
+    place_l = np.arange(len(ids_l)) + np.repeat(last_r + 1 - sizes_r, sizes_l)
+    place_r = np.arange(len(ids_r)) + np.repeat(last_l + 1, sizes_r)
+    signs[place_l], signs[place_r] = ids_l, ids_r
+    signs[place_l[last_l]] += size
+    signs[place_r[last_r]] += 2 * size
+    ends, data = _ends(signs, _written(size))
+    cuts = ends[np.append(0, np.cumsum(count_l + count_r))].tolist()
+    groups = pa.array([bytes(data[a:max(a, b - 1)]) for a, b in zip(cuts, cuts[1:])], pa.binary()).cast(pa.string())
+    links = ids_l[last_l].astype(np.int64) << 32 | ids_r[last_r]
+    first = np.searchsorted(last_l, np.append(0, np.cumsum(count_l)))
+    return [pa.array(count_l), pa.array(count_r), groups, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(links))]
 
 
 def align_tokens(docs: DataFrame, left: Encoder, right: Encoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, groups)`` for every row of ``docs``: the smallest runs of tokens that cover the same bytes.
+    """``(id, n_left, n_right, groups, links)`` for every row of ``docs``.
+
+    ``groups`` are the smallest runs of tokens that cover the same bytes, written as ``1,2|7;3|8,9``: left
+    IDs before the bar, right ones behind it. ``links`` holds the last left and right ID of each group,
+    which end together, as ``left << 32 | right``.
+
+    Texts are read with one space before them. Null and empty texts have no tokens, and neither have
+    those that one of the tokenizers does not give back byte by byte. Rows with equal or no IDs each
+    stay."""
+    names = ["n_left", "n_right", "groups", "links"]
 
-    Each group holds the IDs of its ``left`` and its ``right`` tokens in order. Texts are read with
-    one space before them. Null and empty texts have no groups, and neither have those that one
-    of the tokenizers does not give back byte by byte. Rows with equal or no IDs each stay."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column("id"), _aligned(part.column("text").to_pylist(), left, right)], ["id", "groups"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), *_aligned(part.column("text").to_pylist(), left, right)], ["id", *names])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, groups array<struct<left: array<int>, right: array<int>>>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_left bigint, n_right bigint, groups string, links array<bigint>"
     return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def links_of(groups: str = "groups") -> Column:
-    """The last left and the last right ID of each group, which end together, as ``left << 32 | right``."""
-    last = lambda ids: F.element_at(ids, -1).cast("bigint")
-    return F.transform(groups, lambda g: F.shiftleft(last(g["left"]), 32).bitwiseOR(last(g["right"])))
-
-
 def rate_links(rows: DataFrame) -> DataFrame:
     """``rows`` with ``n_best`` and ``count_sum`` in place of ``links``.
 

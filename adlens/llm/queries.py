@@ -97,14 +97,11 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document."""
     left, right = (alignment.load_encoder(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    listed = lambda ids: F.array_join(ids.cast("array<string>"), ",")
-    total = lambda side: F.size(F.flatten(f"groups.{side}")).cast("bigint")
-    digest = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["left"]), F.lit("|"), listed(g["right"]))), ";")
-    groups = alignment.align_tokens(_table(spark, base_dir, "documents"), left, right)
-    rows = staged(groups.select(
-        "doc_id", total("left").alias("n_a"), total("right").alias("n_b"), F.size("groups").cast("bigint").alias("n_groups"),
-        F.size("groups").cast("bigint").alias("n_links"), F.when(F.size("groups") > 0, F.sha2(digest, 256)).otherwise("").alias("groups_sha256"),
-        alignment.links_of().alias("links")), "token-links")
+    rows = alignment.align_tokens(_table(spark, base_dir, "documents"), left, right)
+    links = F.size("links").cast("bigint")
+    rows = staged(rows.select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), links.alias("n_groups"), links.alias("n_links"),
+        F.when(links > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links"), "token-links")
     return alignment.rate_links(rows).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

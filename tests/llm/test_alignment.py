@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adlens.llm.alignment import align_tokens, links_of, load_encoder, rate_links, shared_ends
+from adlens.llm.alignment import align_tokens, load_encoder, rate_links, shared_ends
 
 ODD = [None, "", " ", "a", "\n\n  two  spaces\t", "<|endoftext|> and </s> <s>", "has ▁ the blank sign", "naïve café 汉字かな 😀‍",
        "nul \x00 byte", "x" * 5000, " ", "tail "]
@@ -57,14 +57,16 @@ def test_groups_match_a_walk_over_the_bytes(spark, encoders):
     texts = ODD + ["".join(rng.choice("etaoin shrdlu,.\nEé汉 ") for _ in range(rng.randint(1, 400))) for _ in range(60)]
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id int, text string, groups string")
     aligned = align_tokens(docs, *encoders).cache()
-    got = {r["doc_id"]: [(tuple(g["left"]), tuple(g["right"])) for g in r["groups"]] for r in aligned.collect()}
+    got = {r["doc_id"]: [tuple(tuple(map(int, side.split(","))) for side in g.split("|")) for g in r["groups"].split(";") if g] for r in aligned.collect()}
     want = {k: expected(t, model, sp) for k, t in enumerate(texts)}
     assert got == want
+    assert {r["doc_id"]: (r["n_left"], r["n_right"]) for r in aligned.collect()} == {
+        k: tuple(sum(len(g[side]) for g in groups) for side in (0, 1)) for k, groups in want.items()}
 
     links = {k: [(a[-1], b[-1]) for a, b in groups] for k, groups in want.items()}
     counts = Counter(x for row in links.values() for x in row)
     highest = {b: max(n for (_, c), n in counts.items() if c == b) for _, b in counts}
-    rated = rate_links(aligned.select("doc_id", links_of().alias("links"))).collect()
+    rated = rate_links(aligned.select("doc_id", "links")).collect()
     assert {r["doc_id"]: (r["n_best"], r["count_sum"]) for r in rated} == {
         k: (sum(counts[x] == highest[x[1]] for x in row), sum(counts[x] for x in row)) for k, row in links.items()}
 
@@ -81,5 +83,5 @@ def test_pieces_of_the_merge_find_all_shared_ends(steps):
 def test_empty_tables_and_repeated_rows(spark, encoders):
     docs = spark.createDataFrame([(None, "one two"), (3, "one two"), (3, "one two")], "doc_id int, text string")
     assert len({tuple(map(str, r["groups"])) for r in align_tokens(docs, *encoders).collect()}) == 1
-    none = align_tokens(docs.limit(0), *encoders).select("doc_id", links_of().alias("links"))
+    none = align_tokens(docs.limit(0), *encoders).select("doc_id", "links")
     assert rate_links(none).count() == 0
