@@ -1,20 +1,19 @@
 """Groups of documents whose word n-gram sets have a high Jaccard similarity.
 
 The join is a product of the sparse incidence matrix (documents by n-grams) with its own
-transpose, from which only entries that can reach the similarity are worked out:
+transpose, from which only blocks that can reach the similarity are worked out:
 
 1. Equal sets are one row of the matrix from then on.
 2. Sets of similar size that can be alike enough agree wholly on at least one range of
    n-gram hashes. Rows that agree with no other on any range drop out.
-3. Of the rest, n-grams are ordered from rare to common. Similar rows share an n-gram
-   among their rarest ones; each such n-gram is a block of the product.
-4. In a block, every row is multiplied with the row that has the fewest n-grams of its own.
-   Rows that this connects need no further product with each other. All other pairs follow.
-
-Pairs are discarded before their overlap is counted when their sizes rule the similarity
-out, or the n-grams that each has to itself. Edited copies of one text differ mostly in
-those, so a large group of them needs few products beyond the first for each row. The
-result is exact up to 64-bit hash collisions.
+3. In any fixed order of n-grams, similar rows share one among their first ones, so only those
+   are compared. Widespread n-grams, which a sample shows, come last in the order.
+4. Every row is multiplied with the plainest row that shares such an n-gram. Rows that this
+   connects need no further product with each other.
+5. The rest is multiplied in tiles of bounded size. Each adds up the overlaps of its rows slab by
+   slab, discards pairs below the bound that their sizes set, and returns links alone.
+
+The result is exact up to 64-bit hash collisions.
 """
 
 from __future__ import annotations
@@ -32,11 +31,18 @@ from pyspark.sql import Window
 from adlens.llm.words import BASE, STEP, mixed, pieces, shingle_sets, words_of
 from adlens.operators.graph import connected_components
 from adlens.operators.lookup import small_side
+from adlens.sinks.history import remove_own_folder
 from adlens.sinks.tables import staged
 
 
 #: Signatures that a task packs at a time.
 PACKED_MARKS = 1 << 20
+#: N-grams that a tile should hold, and that one step of its product covers.
+TILE_GRAMS = 1 << 16
+SLAB_GRAMS = 1 << 12
+#: N-grams of the sample that shows which are widespread, and how many of those are told apart.
+SAMPLED_GRAMS = 4_000_000
+WIDESPREAD = 200_000
 
 
 @lru_cache(maxsize=None)
@@ -164,12 +170,39 @@ def _agreeing(docs: DataFrame, words: int, percent: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(shared, "high bigint").distinct())
 
 
-def _pairs(a: str, b: str, percent: int) -> list:
-    """Columns of the pair of structs ``a`` and ``b``, and whether their sizes and own n-grams allow a link."""
-    differ = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
-    fits = ((F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent)
-            & ((F.col(f"{a}.alone") + F.col(f"{b}.alone")) * (100 + percent) <= differ))
-    return [F.least(f"{a}.id", f"{b}.id").alias("src"), F.greatest(f"{a}.id", f"{b}.id").alias("dst"), fits.alias("fits")]
+def _widespread(sets: DataFrame) -> np.ndarray:
+    """The n-grams that several of a sample of sets hold, commonest last; ``WIDESPREAD`` at most.
+
+    They only decide in which order n-grams are compared, never whether."""
+    share = min(1.0, SAMPLED_GRAMS / (sets.agg(F.sum(F.size("grams"))).first()[0] or 1))
+    sample = sets.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    common = (sample.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("m")).where("m > 2")
+              .orderBy(F.desc("m"), "gram").limit(WIDESPREAD).toArrow())
+    return common["gram"].to_numpy()[::-1].view(np.uint64)
+
+
+def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """``(gram, id, n, first)``: of each set the ``first`` n-grams in order, one of which any linked set shares."""
+    common = _widespread(sets)
+    by_gram = np.argsort(common)
+    known = common[by_gram]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("grams")
+            grams, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+            owner, rank = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(grams), np.int64)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                rank = np.where(known[place] == grams, by_gram[place] + 1, 0)
+            order = np.lexsort((grams, rank, owner))
+            first = sizes - -(-sizes * percent // 100) + 1
+            kept = order[np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < first[owner]]
+            own = owner[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(grams[kept].view(np.int64)), batch.column("id").take(pa.array(own)),
+                                              pa.array(sizes[own], pa.int64()), pa.array(first[own], pa.int64())], ["gram", "id", "n", "first"])
+
+    return sets.mapInArrow(run, f"gram bigint, id {sets.schema['id'].dataType.simpleString()}, n bigint, first bigint")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,6 +215,66 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("overlap") * (100 + percent) >= both * percent).select("src", "dst"))
 
 
+def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many n-grams each row of ``left`` shares with each row of ``right``, added up over slabs of n-grams."""
+    sides = []
+    for rows in (left, right):
+        sides.append((rows.flatten().to_numpy(), np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())))
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), SLAB_GRAMS):
+        slab, matrices = shared[start:start + SLAB_GRAMS], []
+        for (grams, owner), rows in zip(sides, (left, right)):
+            place = np.minimum(np.searchsorted(slab, grams), len(slab) - 1)
+            held = slab[place] == grams
+            matrices.append(np.zeros((len(rows), len(slab)), np.float32))
+            matrices[-1][owner[held], place[held]] = 1
+        total += matrices[0] @ matrices[1].T
+    return total
+
+
+def _tiles(blocks: DataFrame, hubs: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, made: list[str]) -> DataFrame:
+    """``(src, dst)``: the links between sets that ``joined`` does not connect yet, from products of tiles.
+
+    A tile holds sets of one component, or unconnected ones that share a hub."""
+    rows = (sets.select("id", F.size("grams").alias("n")).join(joined, "id", "left").join(hubs, "id", "left")
+            .select("id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("component", "hub", "id").alias("home")))
+    sizes = rows.groupBy("home").agg(F.ceil(F.sum("n") / TILE_GRAMS).alias("tiles"))
+    placed = staged(rows.join(sizes, "home").select("id", "n", "component", F.struct("home", F.pmod(F.xxhash64("id"), "tiles").alias("part")).alias("tile")),
+                    "shingle-places", made)
+
+    held = (blocks.select("gram", "id").join(placed, "id").groupBy("gram", "tile")
+            .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high")))
+    held = staged(held, "shingle-tiles", made)
+    open_grams = held.groupBy("gram").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h").select("gram")
+    held = held.join(open_grams, "gram")
+    a, b = held.alias("a"), held.alias("b")
+    apart = (F.col("a.low") != F.col("a.high")) | (F.col("b.low") != F.col("b.high")) | (F.col("a.low") != F.col("b.low"))
+    fits = (F.col("a.most") * 100 >= F.col("b.least") * percent) & (F.col("b.most") * 100 >= F.col("a.least") * percent)
+    pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.tile") <= F.col("b.tile")) & apart & fits)
+             .select(F.col("a.tile").alias("tile"), F.col("b.tile").alias("other")).distinct())
+    used = pairs.select("tile").unionByName(pairs.select(F.col("other").alias("tile"))).distinct()
+    tiles = staged(placed.join(used, "tile").join(sets, "id").groupBy("tile").agg(F.collect_list(F.struct("id", "component", "grams")).alias("rows")),
+                   "shingle-tile-rows", made)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("rows"), batch.column("others")):
+                left, right = left.values, right.values
+                count = overlaps(left.field("grams"), right.field("grams"))
+                n = [side.field("grams").value_lengths().to_numpy().astype(np.int64) for side in (left, right)]
+                i, j = np.nonzero(count.astype(np.int64) * (100 + percent) >= np.add.outer(*n) * percent)
+                names = pa.concat_arrays([left.field("component"), right.field("component")]).dictionary_encode().indices.to_numpy()
+                new = names[i] != names[len(left) + j]
+                # One link between two components is enough.
+                _, once = np.unique(names[i[new]].astype(np.int64) * len(names) + names[len(left) + j[new]], return_index=True)
+                yield pa.RecordBatch.from_arrays([left.field("id").take(pa.array(i[new][once])), right.field("id").take(pa.array(j[new][once]))], ["src", "dst"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return (pairs.join(tiles, "tile").join(tiles.withColumnsRenamed({"tile": "other", "rows": "others"}), "other")
+            .select("rows", "others").mapInArrow(run, f"src {kind}, dst {kind}"))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
@@ -190,42 +283,32 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     of ``percent`` or more. ``component_id`` is the smallest ID that links lead to, itself
     included. A text of fewer words is one shingle. Null, empty and blank texts have none and
     link with nothing; a row without an ID has no component. Rows with equal IDs each stay."""
+    made: list[str] = []
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = staged(_classes(texts, words), "shingle-sizes")
     reps = staged(rows.where((F.col("n") > 0) & F.col("id").isNotNull()).groupBy("high", "low", "n")
                   .agg(F.min("id").alias("id")), "shingle-classes")
     # Written first, its size is known: while it is small, the texts need no shuffle.
-    maybe = staged(reps.join(_agreeing(texts, words, percent), "high", "left_semi").select("id"), "shingle-maybe")
-    sets = staged(_sets(texts.join(small_side(maybe), "id", "left_semi"), words), "shingle-sets")
-
-    # Only n-grams that several sets hold can link any; a set's other ones come first in its order.
-    # The size is taken first: else every n-gram's row would carry the whole set along.
-    grams = sets.withColumn("n", F.size("grams")).select("id", "n", F.explode("grams").alias("gram"))
-    spread = grams.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
-    rank = Window.partitionBy("id").orderBy("m", "gram")
-    need = F.ceil(F.col("n") * percent / 100)
-    blocks = staged(grams.join(spread, "gram").withColumn("place", F.row_number().over(rank))
-                    .withColumn("alone", F.col("n") - F.count("*").over(Window.partitionBy("id")))
-                    .where(F.col("alone") + F.col("place") <= F.col("n") - need + 1)
-                    .select("gram", F.struct("alone", "id", "n").alias("row")), "shingle-blocks")
-
-    stars = blocks.join(blocks.groupBy("gram").agg(F.min("row").alias("hub")), "gram")
-    first = stars.select(_pairs("row", "hub", percent)).where("fits and src <> dst").select("src", "dst").distinct()
-    links = staged(_linked(first, sets, percent), "shingle-links")
-    joined = connected_components(links)
-
-    part = staged(blocks.join(joined, F.col("row.id") == joined["id"], "left")
-                  .select("gram", "row", F.coalesce("component", "row.id").alias("component")), "shingle-parts")
-    main = (part.groupBy("gram", "component").agg(F.count("*").alias("m")).groupBy("gram")
-            .agg(F.max(F.struct("m", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-            .select("gram", F.col("top.component").alias("main")))
-    split = part.join(main, "gram")
-    rest = split.where("component <> main").select("gram", F.col("row").alias("other"), F.col("component").alias("own"))
-    across = (rest.join(split, "gram").where("own <> component and (component = main or own < component)")
-              .select(_pairs("other", "row", percent)).where("fits").select("src", "dst").distinct()
-              .join(first, ["src", "dst"], "left_anti"))
-    links = links.unionByName(staged(_linked(across, sets, percent), "shingle-links"))
-    joined = connected_components(links)
+    maybe = staged(reps.join(_agreeing(texts, words, percent), "high", "left_semi").select("id"), "shingle-maybe", made)
+    sets = staged(_sets(texts.join(small_side(maybe), "id", "left_semi"), words), "shingle-sets", made)
+
+    first = staged(_first_grams(sets, percent), "shingle-grams", made)
+    several = first.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1").select("gram")
+    # The fewer of its n-grams a set has to itself, the plainer it is. They also bound what a pair can share.
+    alone = F.col("first") - F.count("*").over(Window.partitionBy("id"))
+    blocks = staged(first.join(several, "gram").withColumn("alone", alone).select("gram", "id", F.struct("alone", "id", "n").alias("row")), "shingle-blocks", made)
+    stars = blocks.join(blocks.groupBy("gram").agg(F.min("row").alias("hub")), "gram").where("row.id <> hub.id").select("row", "hub").distinct()
+    stars = staged(stars, "shingle-stars", made)
+    n, other = F.col("row.n"), F.col("hub.n")
+    fits = ((F.least(n, other) * 100 >= F.greatest(n, other) * percent)
+            & ((F.col("row.alone") + F.col("hub.alone")) * (100 + percent) <= (n + other) * (100 - percent)))
+    pairs = stars.where(fits).select(F.least("row.id", "hub.id").alias("src"), F.greatest("row.id", "hub.id").alias("dst")).distinct()
+    links = staged(_linked(pairs, sets, percent), "shingle-links", made)
+    hubs = stars.groupBy("row.id").agg(F.min("hub").alias("hub")).select("id", F.col("hub.id").alias("hub"))
+    more = staged(_tiles(blocks, hubs, connected_components(links), sets, percent, made), "shingle-links", made)
+    joined = connected_components(links.unionByName(more)).checkpoint()
+    for path in made:
+        remove_own_folder(docs.sparkSession, path)
 
     # The join below is on fewer columns than `reps` was grouped by, so both sides are dealt anew
     # and Spark can split a much copied text.

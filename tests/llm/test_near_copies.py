@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from adlens.llm.near_copies import near_copies
+from adlens.llm import near_copies as near_copies_module
+from adlens.llm.near_copies import near_copies, overlaps
 
 
 def all_pairs(rows, words, percent):
@@ -47,3 +49,28 @@ def test_rows_without_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id int, text string")
     assert sorted((r["component_id"] or 0) for r in near_copies(docs).collect()) == [0, 3, 3]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_a_hot_group_of_copies_of_an_absent_text(spark, monkeypatch):
+    """A third of the rows are edited copies of one text, too many for a tile; some are too far from all others."""
+    monkeypatch.setattr(near_copies_module, "TILE_GRAMS", 2000)
+    monkeypatch.setattr(near_copies_module, "SLAB_GRAMS", 64)
+    rng = random.Random(8)
+    some = ["".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(2000)]
+    base, passage, rows = [rng.choice(some) for _ in range(60)], [rng.choice(some) for _ in range(12)], []
+    for k in range(450):
+        text = list(base) if k % 3 == 0 else [rng.choice(some) for _ in range(40)] + passage
+        for _ in range(rng.choice([1, 2, 3, 5]) if k % 3 == 0 else 0):
+            text[rng.randrange(len(text))] = rng.choice(some)
+        rows.append((k, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(docs, 3, 80).collect()}
+    want = all_pairs(rows, 3, 80)
+    assert got == want
+    assert 2 < len({c for i, (_, c) in want.items() if i % 3 == 0}) < 100
+
+
+def test_overlaps_of_tiles():
+    left, right = [[1, 2, 3], [], [7]], [[2, 3, 9], [7, 1]]
+    assert overlaps(pa.array(left, pa.list_(pa.int64())), pa.array(right, pa.list_(pa.int64()))).tolist() == [
+        [len(set(a) & set(b)) for b in right] for a in left]
