@@ -38,8 +38,10 @@ from adlens.sinks.tables import staged
 #: Signatures that a task packs at a time.
 PACKED_MARKS = 1 << 20
 #: N-grams that a tile should hold, and that one step of its product covers.
-TILE_GRAMS = 1 << 16
+TILE_GRAMS = 1 << 13
 SLAB_GRAMS = 1 << 12
+#: N-grams that linked sets must share among their first ones, if they hold so many.
+SHARED_GRAMS = 4
 #: N-grams of the sample that shows which are widespread, and how many of those are told apart.
 SAMPLED_GRAMS = 4_000_000
 WIDESPREAD = 200_000
@@ -182,7 +184,8 @@ def _widespread(sets: DataFrame) -> np.ndarray:
 
 
 def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
-    """``(gram, id, n, first)``: of each set the ``first`` n-grams in order, one of which any linked set shares."""
+    """``(gram, id, n, first)``: of each set the ``first`` n-grams in order. Linked sets share ``SHARED_GRAMS`` of
+    them, or as many as they share at all."""
     common = _widespread(sets)
     by_gram = np.argsort(common)
     known = common[by_gram]
@@ -196,7 +199,7 @@ def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
                 place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 rank = np.where(known[place] == grams, by_gram[place] + 1, 0)
             order = np.lexsort((grams, rank, owner))
-            first = sizes - -(-sizes * percent // 100) + 1
+            first = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED_GRAMS)
             kept = order[np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < first[owner]]
             own = owner[kept]
             yield pa.RecordBatch.from_arrays([pa.array(grams[kept].view(np.int64)), batch.column("id").take(pa.array(own)),
@@ -243,16 +246,20 @@ def _tiles(blocks: DataFrame, hubs: DataFrame, joined: DataFrame, sets: DataFram
     placed = staged(rows.join(sizes, "home").select("id", "n", "component", F.struct("home", F.pmod(F.xxhash64("id"), "tiles").alias("part")).alias("tile")),
                     "shingle-places", made)
 
-    held = (blocks.select("gram", "id").join(placed, "id").groupBy("gram", "tile")
-            .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high")))
+    held = (blocks.select("gram", "id", "row").join(placed, "id").groupBy("gram", "tile")
+            .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("row.alone").alias("alone"), F.min("component").alias("low"), F.max("component").alias("high")))
     held = staged(held, "shingle-tiles", made)
     open_grams = held.groupBy("gram").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h").select("gram")
     held = held.join(open_grams, "gram")
     a, b = held.alias("a"), held.alias("b")
     apart = (F.col("a.low") != F.col("a.high")) | (F.col("b.low") != F.col("b.high")) | (F.col("a.low") != F.col("b.low"))
-    fits = (F.col("a.most") * 100 >= F.col("b.least") * percent) & (F.col("b.most") * 100 >= F.col("a.least") * percent)
+    fits = ((F.col("a.most") * 100 >= F.col("b.least") * percent) & (F.col("b.most") * 100 >= F.col("a.least") * percent)
+            & ((F.col("a.alone") + F.col("b.alone")) * (100 + percent) <= (F.col("a.most") + F.col("b.most")) * (100 - percent)))
+    need = F.least(F.lit(SHARED_GRAMS), F.ceil(F.min(F.least("a.least", "b.least")) * percent / 100))
     pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.tile") <= F.col("b.tile")) & apart & fits)
-             .select(F.col("a.tile").alias("tile"), F.col("b.tile").alias("other")).distinct())
+             .groupBy(F.col("a.tile").alias("tile"), F.col("b.tile").alias("other")).agg(F.count("*").alias("shared"), need.alias("need"))
+             .where("shared >= need").select("tile", "other"))
+    pairs = staged(pairs, "shingle-tile-pairs", made)
     used = pairs.select("tile").unionByName(pairs.select(F.col("other").alias("tile"))).distinct()
     tiles = staged(placed.join(used, "tile").join(sets, "id").groupBy("tile").agg(F.collect_list(F.struct("id", "component", "grams")).alias("rows")),
                    "shingle-tile-rows", made)
@@ -271,8 +278,10 @@ def _tiles(blocks: DataFrame, hubs: DataFrame, joined: DataFrame, sets: DataFram
                 yield pa.RecordBatch.from_arrays([left.field("id").take(pa.array(i[new][once])), right.field("id").take(pa.array(j[new][once]))], ["src", "dst"])
 
     kind = sets.schema["id"].dataType.simpleString()
-    return (pairs.join(tiles, "tile").join(tiles.withColumnsRenamed({"tile": "other", "rows": "others"}), "other")
-            .select("rows", "others").mapInArrow(run, f"src {kind}, dst {kind}"))
+    own = pairs.where("tile = other").join(tiles, "tile").select("rows", F.col("rows").alias("others"))
+    across = (pairs.where("tile <> other").join(tiles, "tile")
+              .join(tiles.withColumnsRenamed({"tile": "other", "rows": "others"}), "other").select("rows", "others"))
+    return (own.unionByName(across).mapInArrow(run, f"src {kind}, dst {kind}"))
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -292,11 +301,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     maybe = staged(reps.join(_agreeing(texts, words, percent), "high", "left_semi").select("id"), "shingle-maybe", made)
     sets = staged(_sets(texts.join(small_side(maybe), "id", "left_semi"), words), "shingle-sets", made)
 
-    first = staged(_first_grams(sets, percent), "shingle-grams", made)
+    ordered: list[str] = []
+    first = staged(_first_grams(sets, percent), "shingle-grams", ordered)
     several = first.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1").select("gram")
     # The fewer of its n-grams a set has to itself, the plainer it is. They also bound what a pair can share.
     alone = F.col("first") - F.count("*").over(Window.partitionBy("id"))
     blocks = staged(first.join(several, "gram").withColumn("alone", alone).select("gram", "id", F.struct("alone", "id", "n").alias("row")), "shingle-blocks", made)
+    remove_own_folder(docs.sparkSession, *ordered)
     stars = blocks.join(blocks.groupBy("gram").agg(F.min("row").alias("hub")), "gram").where("row.id <> hub.id").select("row", "hub").distinct()
     stars = staged(stars, "shingle-stars", made)
     n, other = F.col("row.n"), F.col("hub.n")
