@@ -15,11 +15,11 @@ import argparse
 import sys
 
 from adlens.models import audience
-from adlens.plans import dictionaries, geo, identity, ingest, profiles, reports
+from adlens.plans import audiences, dictionaries, geo, identity, ingest, profiles, reports
 from adlens.session import build_session
 from adlens.streaming import jobs as streams
 
-_MODULES = [reports, profiles, dictionaries, geo, ingest, identity, streams, audience]
+_MODULES = [reports, profiles, dictionaries, geo, ingest, identity, audiences, streams, audience]
 _EXCLUDE = {"tag_inputs", "family_profile", "stream_funnel", "label_changes", "hour_key",
             "code_label", "region_counts", "region_count_lines", "held_out",
             "score_win_probability", "most_common_app_tag", "lookalike_scores"}

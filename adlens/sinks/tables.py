@@ -22,7 +22,7 @@ def staged(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_table(spark: SparkSession, merged: DataFrame, target: str) -> DataFrame:
+def replace_table(spark: SparkSession, merged: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
     """Write ``merged`` over the table at ``target`` and return the table as written.
 
     ``merged`` may read ``target`` itself, so it is staged in the shared work folder
@@ -32,7 +32,7 @@ def replace_table(spark: SparkSession, merged: DataFrame, target: str) -> DataFr
     stage = work_path(spark, "table-stage")
     merged.write.mode("errorifexists").parquet(stage)
     try:
-        spark.read.parquet(stage).write.mode("overwrite").parquet(target)
+        spark.read.schema(merged.schema).parquet(stage).write.mode("overwrite").parquet(target, partitionBy=partition_by)
     except Exception as exc:
         raise RuntimeError(f"replacing {target} failed; the merged table is kept at {stage}") from exc
     remove_own_folder(spark, stage)
