@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from pathlib import Path
@@ -62,6 +63,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("html", [False] * len(NAMES), [False] * len(NAMES), -1, None)]
         self.open, self.text, self.order, self.links, self.silent = [0], [], 0, 0, []
+        self.tags: Counter[str] = Counter()  # of the open elements
         self.feed(html)
         self.close()
         self._flush()
@@ -79,10 +81,13 @@ class Page(HTMLParser):
 
     def _close(self, kinds: frozenset[str], within: frozenset[str]) -> None:
         """Ends the innermost open element of these kinds, unless one of ``within`` is open inside it."""
+        if not any(self.tags[k] for k in kinds):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             tag = self.elements[self.open[at]].tag
             if tag in kinds:
                 self._flush()
+                self.tags.subtract(self.elements[e].tag for e in self.open[at:])
                 del self.open[at:]
                 return
             if tag in within:
@@ -113,6 +118,7 @@ class Page(HTMLParser):
             above = [a or b for a, b in zip(around.above, around.names)]
             self.elements.append(Element(tag, [bool(n.search(names)) for n in NAMES], above, self.open[-1], given.get("data-part")))
             self.open.append(len(self.elements) - 1)
+            self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:

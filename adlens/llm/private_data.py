@@ -35,7 +35,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\s0-9@]*[0-9@]\S*")
+WORD = re.compile(r"\S+")
+TELLING = re.compile(r"[0-9@]")
 Span = tuple[int, int, int]
 
 
@@ -96,7 +97,7 @@ def _alike(token: str) -> str:
 
 def token_graph(text: str, spans: list[Span]) -> Graph | None:
     """The graph of a text, or None if it has no token with a digit or an @."""
-    places = [m.span() for m in TOKEN.finditer(text)]
+    places = [m.span() for m in WORD.finditer(text) if TELLING.search(m[0])]
     if not places:
         return None
     labels = np.full(len(places), OTHER)

@@ -90,15 +90,31 @@ def best_passage(scores: np.ndarray) -> tuple[float, int, int]:
 
 def passages(scores: np.ndarray, least: float) -> list[tuple[float, int, int]]:
     """All separate passages that sum to over ``least``, in order: the best one, then the best
-    of what lies on each side of it, and so on."""
-    found, open_ = [], [(0, len(scores))]
-    while open_:
-        a, b = open_.pop()
-        value, start, end = best_passage(scores[a:b])
-        if value > max(least, 0.0):
-            found.append((value, a + start, a + end))
-            open_ += [(a, a + start), (a + end, b)]
-    return sorted(found, key=lambda x: x[1])
+    of what lies on each side of it, and so on.
+
+    One pass finds them (Ruzzo and Tompa, 1999). Each run of positive scores is a candidate with the
+    sums before and after it. It takes in earlier ones as long as that raises its sum; a candidate
+    remembers the last one that began lower, so none is looked at twice in vain."""
+    if not len(scores):
+        return []
+    edges = np.flatnonzero(np.diff(scores > 0)) + 1
+    starts = np.append(0, edges)
+    after = np.cumsum(np.add.reduceat(scores, starts, dtype=np.float64)).tolist()
+    starts = [*starts.tolist(), len(scores)]
+    found: list[tuple[int, int, float, float, int]] = []
+    for k in range(0 if scores[0] > 0 else 1, len(after), 2):
+        start, low, high = starts[k], after[k - 1] if k else 0.0, after[k]
+        at = len(found) - 1
+        while True:
+            while at >= 0 and found[at][2] >= low:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= high:
+                break
+            start, _, low, _, before = found[at]
+            del found[at:]
+            at = before
+        found.append((start, starts[k + 1], low, high, at))
+    return [(high - low, start, end) for start, end, low, high, _ in found if high - low > max(least, 0.0)]
 
 
 def fit_toxicity(rows: DataFrame) -> ToxicityModel:

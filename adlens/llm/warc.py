@@ -30,8 +30,8 @@ RECORD = "urn:page:"
 
 
 class Record(NamedTuple):
-    """The fields of a WARC record and of the HTTP header in it, names in lower case, and the
-    length and SHA-1 of the payload that it holds."""
+    """The fields of a WARC record and of the HTTP header in it, if it has one, names in lower case,
+    and the length and SHA-1 of the payload that it holds."""
 
     fields: dict[str, str]
     http: dict[str, str]
@@ -42,7 +42,7 @@ class Record(NamedTuple):
 def _file_system(address: str) -> tuple[fs.FileSystem, str]:
     if address.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", address)
-    return fs.FileSystem.from_uri(address)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))  # Hadoop's names for S3
 
 
 def _base32(digest: bytes) -> str:
@@ -55,12 +55,15 @@ def _header(first: str, fields: dict[str, str | None]) -> bytes:
     return "\r\n".join([first, *lines, "", ""]).encode()
 
 
-def page_record(page_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
-    """One page as a gzip member: a response, or a revisit if the payload is stored with ``refers_to``."""
+def page_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """One page as a gzip member: a response, or a revisit if the payload is stored with ``refers_to``.
+
+    A page without an ID gets a record ID of its own that names no page."""
+    record = f"urn:uuid:{uuid.uuid4()}" if page_id is None else RECORD + page_id
     http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=UTF-8", "Content-Length": str(len(payload))})
     block = http if refers_to is not None else http + payload
     warc = _header("WARC/1.1", {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{RECORD}{page_id}>",
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{record}>",
         "WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": "sha1:" + _base32(hashlib.sha1(payload).digest()),
         "WARC-Refers-To": None if refers_to is None else f"<{RECORD}{refers_to}>",
         "WARC-Profile": None if refers_to is None else PROFILE,
@@ -117,14 +120,18 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     members = _Members(file)
     while members.begin():
         fields, _ = members.header()
-        http, used = members.header()
+        # Only some records hold an HTTP message: one that describes the archive, for example, does not.
+        http, used = members.header() if fields.get("content-type", "").startswith("application/http") else ({}, 0)
         length, sha1 = int(fields["content-length"]) - used, hashlib.sha1()
+        if length < 0:
+            raise ValueError("an HTTP header goes on after its record's Content-Length")
         for part in members.take(length):
             sha1.update(part)
         if b"".join(members.take(4)) != b"\r\n\r\n" or members.ready or members.more():
             raise ValueError("a record goes on after its Content-Length")
         digest = _base32(sha1.digest())
-        if fields["warc-type"] == "response" and fields["warc-payload-digest"] != f"sha1:{digest}":
+        stated = fields.get("warc-payload-digest", "")
+        if fields["warc-type"] == "response" and stated.startswith("sha1:") and stated != f"sha1:{digest}":
             raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
         yield Record(fields, http, length, digest)
 
@@ -134,7 +141,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest ID is a
     response and the others revisit it. A null payload counts as an empty one. Rows with the
-    same ID and payload are all responses or all revisits. A file left by a task that failed
+    same ID and payload are all responses or all revisits; those without an ID are responses. A file left by a task that failed
     is in no returned path."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -154,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         with system.open_output_stream(f"{at}/{name}", compression=None) as out:
             for batch in batches:
                 for page, url, payload, refers_to in zip(*batch.columns):
-                    out.write(page_record(page.as_py() or "", url.as_py(), payload.as_py(), refers_to.as_py(), date))
+                    out.write(page_record(page.as_py(), url.as_py(), payload.as_py(), refers_to.as_py(), date))
                     records += 1
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [records]})
 
@@ -162,9 +169,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """A row for each record of the archives at ``path``.
+    """A row for each record of the archives at ``path``, of any type.
 
-    ``payload_bytes`` and ``payload_digest`` are those of the full payload, also for revisits."""
+    ``payload_bytes`` and ``payload_digest`` are those of the full payload, also for revisits that state
+    them. ``page`` is null for records that ``write_archives`` did not write for a page with an ID."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string())])
@@ -175,11 +183,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 with system.open_input_stream(at, compression=None) as file:
                     for record in read_records(file):
                         fields = record.fields
-                        known = lambda key: fields[key].strip("<>").removeprefix(RECORD) if key in fields else None
+                        revisit = fields["warc-type"] == "revisit"
+                        known = lambda key: (name := fields.get(key, "").strip("<>")).startswith(RECORD) and name.removeprefix(RECORD) or None
                         rows.append({
                             "page": known("warc-record-id"), "url": fields.get("warc-target-uri"),
-                            "payload_bytes": int(record.http["content-length"]), "record_type": fields["warc-type"],
-                            "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+                            "payload_bytes": int(record.http.get("content-length", 0)) if revisit else record.length, "record_type": fields["warc-type"],
+                            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else record.digest,
                             "refers_to": known("warc-refers-to")})
                         if len(rows) == ROWS:
                             yield pa.RecordBatch.from_pylist(rows, schema)

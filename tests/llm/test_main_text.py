@@ -1,5 +1,7 @@
 """Main text of pages whose layout the model was not trained on. All pages are made up for the test."""
 
+import time
+
 import pytest
 
 from adlens.llm.main_text import Page, _features, extract_main_text, fit_tree, labelled_pages, main_text
@@ -57,3 +59,9 @@ def test_odd_rows(spark, model):
     found = {r["page_id"]: r["text"] for r in extract_main_text(table, model).collect()}
     assert found[1] == found[2] == found[5] == "" and found[4] == ("word " * 50_000).strip()
     assert extract_main_text(table.limit(0), model).count() == 0
+
+
+def test_deep_pages_with_stray_end_tags_take_seconds():
+    began = time.perf_counter()
+    Page("<div>" * 50_000 + "text" + "</section></td>" * 50_000)
+    assert time.perf_counter() - began < 20

@@ -1,6 +1,7 @@
 """Personal data: the patterns against plain searches, and what the field adds. All data is made up for the test."""
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,3 +51,10 @@ def test_columns_and_odd_rows(spark):
     assert found == {1: [("email", 0, 6), ("ip", 11, 19)], 2: [], 3: [], 4: [], 5: [("email", 2, 8)]}
     masked = {r["doc_id"]: r["text"] for r in mask_private(docs, field).collect()}
     assert masked[1] == "<EMAIL> and <IP>" and masked[2] is None and masked[5] == "🙂 <EMAIL>"
+
+
+def test_a_million_characters_without_a_space_take_seconds():
+    began = time.perf_counter()
+    text = "汉" * 1_000_000
+    assert token_graph(text, []) is None and len(token_graph(text + " a1", []).labels) == 1
+    assert time.perf_counter() - began < 10

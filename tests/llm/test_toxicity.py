@@ -1,6 +1,7 @@
 """Toxicity: held-out documents, and the passages that make them toxic. All texts are made up for the test."""
 
 import random
+import time
 
 import numpy as np
 
@@ -37,3 +38,22 @@ def test_held_out_documents(spark):
     assert len(wrong) <= 6
     held = next(r for r in rows[900:] if r[2] and found[r[0]]["passages"])
     assert any(any(b in held[1][p["start"]:p["end"]] for b in bad) for p in found[held[0]]["passages"])
+
+
+def test_passages_are_the_best_ones_of_what_others_leave():
+    def split(scores, a, b, least):
+        sums = [(scores[i:j].sum(), -i, -j) for i in range(a, b) for j in range(i + 1, b + 1)]
+        value, i, j = max(sums, default=(0.0, 0, 0))
+        return split(scores, a, -i, least) + [(-i, -j)] + split(scores, -j, b, least) if value > least else []
+
+    rng = np.random.default_rng(3)
+    for size in [0, 1, 2, 5, 12, 25] * 6:
+        scores = rng.normal(-0.2, 1, size)
+        assert [(a, b) for _, a, b in passages(scores, 0.5)] == split(scores, 0, size, 0.5)
+
+
+def test_many_passages_take_one_pass():
+    began = time.perf_counter()
+    assert len(passages(np.tile([5.0, -6.0], 200_000), 1.0)) == 200_000
+    assert len(passages(np.tile([5.0, -4.0], 200_000), 1.0)) == 1
+    assert time.perf_counter() - began < 10
