@@ -40,6 +40,8 @@ PACKED_MARKS = 1 << 20
 #: N-grams that a tile should hold, and that one step of its product covers.
 TILE_GRAMS = 1 << 13
 SLAB_GRAMS = 1 << 12
+#: N-grams that a task puts in order at a time; a larger set is ordered alone.
+ORDERED_GRAMS = 1 << 18
 #: N-grams that linked sets must share among their first ones, if they hold so many.
 SHARED_GRAMS = 4
 #: N-grams of the sample that shows which are widespread, and how many of those are told apart.
@@ -190,20 +192,26 @@ def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
     by_gram = np.argsort(common)
     known = common[by_gram]
 
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lists = batch.column("grams")
+        grams, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+        owner, rank = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(grams), np.int64)
+        if len(known):
+            place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            rank = np.where(known[place] == grams, by_gram[place] + 1, 0)
+        order = np.lexsort((grams, rank, owner))
+        first = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED_GRAMS)
+        kept = order[np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < first[owner]]
+        own = owner[kept]
+        return pa.RecordBatch.from_arrays([pa.array(grams[kept].view(np.int64)), batch.column("id").take(pa.array(own)),
+                                           pa.array(sizes[own], pa.int64()), pa.array(first[own], pa.int64())], ["gram", "id", "n", "first"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("grams")
-            grams, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
-            owner, rank = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(grams), np.int64)
-            if len(known):
-                place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                rank = np.where(known[place] == grams, by_gram[place] + 1, 0)
-            order = np.lexsort((grams, rank, owner))
-            first = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED_GRAMS)
-            kept = order[np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < first[owner]]
-            own = owner[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(grams[kept].view(np.int64)), batch.column("id").take(pa.array(own)),
-                                              pa.array(sizes[own], pa.int64()), pa.array(first[own], pa.int64())], ["gram", "id", "n", "first"])
+            part = np.cumsum(batch.column("grams").value_lengths().to_numpy(), dtype=np.int64) // ORDERED_GRAMS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                yield cut(batch.slice(a, b - a))
 
     return sets.mapInArrow(run, f"gram bigint, id {sets.schema['id'].dataType.simpleString()}, n bigint, first bigint")
 
