@@ -57,6 +57,15 @@ def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
     return F.concat(*chars)
 
 
+def cell_steps(cell: Column, precision: int) -> tuple[Column, Column]:
+    """The longitude and latitude step numbers of a geohash of ``precision`` characters."""
+    values = [F.instr(F.lit(GEOHASH_ALPHABET), F.substring(cell, k + 1, 1)) - 1 for k in range(precision)]
+    steps = [F.lit(0), F.lit(0)]
+    for bit in range(5 * precision):
+        steps[bit % 2] = steps[bit % 2] * 2 + F.shiftright(values[bit // 5], 4 - bit % 5).bitwiseAND(F.lit(1))
+    return steps[0].cast("long"), steps[1].cast("long")
+
+
 def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
                  precision: int = 8) -> DataFrame:
     """``df`` with an ``out`` column holding the geohash of ``lat`` / ``lon``.

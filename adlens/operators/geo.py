@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import with_geohash
+from adlens.functions.geohash import cell_steps, with_geohash
 from adlens.functions.numbers import parse_double
+from adlens.operators.graph import connected_components
+from adlens.operators.identity import with_user_key
 from adlens.operators.lookup import small_side
+from adlens.sinks.tables import staged
 from adlens.sources.geocoder import parse_bodies, usable
 
 # Bounding box, inclusive, inside which an event counts as located.
@@ -126,3 +129,22 @@ def poi_type_counts(responses: DataFrame) -> DataFrame:
              .select(F.explode(F.split(F.col("p.type"), ";", -1)).alias("type_term"))
              .where(F.col("type_term") != F.lit("")))
     return terms.groupBy("type_term").agg(F.count("*").alias("count"))
+
+
+def audience_hotspots(events: DataFrame, least_users: int = 10, precision: int = 6) -> DataFrame:
+    """``(zone, hotspot, users, hotspot_users)``: zones with ``least_users`` users, and what they join up to.
+
+    A zone is the start of a cell. Busy zones that touch, if only at a corner, belong to one hotspot, which
+    is named after its smallest zone. Users are made distinct before they are counted, so a busy
+    place costs no task more than others."""
+    seen = (located_cells(with_user_key(events)).select(F.substring("geohash", 1, precision).alias("zone"), "user_key").distinct())
+    busy = seen.groupBy("zone").agg(F.count("*").alias("users")).where(F.col("users") >= least_users)
+    x, y = cell_steps(F.col("zone"), precision)
+    busy = staged(busy.select("zone", "users", x.alias("x"), y.alias("y")), "busy-zones")
+    # Half of the neighbours are enough, as links have no direction.
+    beside = F.array(*[F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y")) for dx, dy in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])
+    near = busy.select(F.col("zone").alias("src"), F.explode(beside).alias("n")).select("src", "n.x", "n.y")
+    links = near.join(busy.select(F.col("zone").alias("dst"), "x", "y"), ["x", "y"]).select("src", "dst")
+    zones = connected_components(links).select(F.col("id").alias("zone"), F.col("component").alias("hotspot"))
+    reached = seen.join(zones, "zone").select("hotspot", "user_key").distinct().groupBy("hotspot").agg(F.count("*").alias("hotspot_users"))
+    return busy.join(zones, "zone").join(reached, "hotspot").select("zone", "hotspot", "users", "hotspot_users")

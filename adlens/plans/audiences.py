@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import auctions, audiences, interests
+from adlens.operators import auctions, audiences, geo, interests
+from adlens.operators.apps import with_app_name
 from adlens.plans.identity import identity_components
 from adlens.plans.profiles import app_tags
 from adlens.schema import ID_COLUMNS
 from adlens.session import work_path
 from adlens.sinks.history import path_exists, read_history, write_history
 from adlens.sinks.tables import replace_table, staged
-from adlens.sources.tables import BID_EVENTS, DAILY_PROFILES, read_table
+from adlens.sources.dictionaries import load_app_dict
+from adlens.sources.tables import APP_DICT_LINES, BID_EVENTS, DAILY_PROFILES, read_table
 
 RELATED_APPS = 10
 SPEND_DIMENSIONS = ["provincename", "ispname", "networkmannername", "client", "devicetype", "adspacetype",
@@ -43,13 +45,32 @@ def identity_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return interests.history_by_identity(read_table(spark, base_dir, DAILY_PROFILES), identity_components(spark, base_dir))
 
 
+def _app_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staged(app_tags(spark, base_dir).select("user_key", F.expr("substring(tag, 4)").alias("app_name")), "app-users")
+
+
 def related_apps(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each app the ten others whose users overlap most with its own."""
-    users = staged(app_tags(spark, base_dir).select("user_key", F.expr("substring(tag, 4)").alias("app_name")), "app-users")
-    return audiences.related_sets(users, "app_name", "user_key", RELATED_APPS).select(
+    return audiences.related_sets(_app_users(spark, base_dir), "app_name", "user_key", RELATED_APPS).select(
         "app_name", "rank", F.col("related").alias("related_app"), F.col("shared").alias("shared_users"), "overlap")
 
 
+def app_reach_plan(spark: SparkSession, base_dir: str, apps: int = 20) -> DataFrame:
+    """Apps for a campaign, chosen one by one for the most users that the others don't reach yet."""
+    return audiences.reach_plan(_app_users(spark, base_dir), "app_name", "user_key", apps)
+
+
+def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clicks that each app's impressions bring an advertiser."""
+    named = with_app_name(_events(spark, base_dir), load_app_dict(read_table(spark, base_dir, APP_DICT_LINES)))
+    return audiences.click_credit(named, ["advertisersid", "app_name"])
+
+
+def audience_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The connected zones where many users are."""
+    return geo.audience_hotspots(_events(spark, base_dir))
+
+
 def shared_device_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Placeholder and cloned device IDs, which would merge many devices into one identity."""
     return audiences.shared_ids(_events(spark, base_dir))

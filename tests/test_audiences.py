@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import auctions, audiences as ops, interests
-from adlens.plans import audiences
+from adlens.plans import audiences, geo
 from adlens.plans.sql import load_sql
 from adlens.schema import BID_EVENT_SCHEMA
 
@@ -127,3 +128,58 @@ def test_spend_change_names_what_caused_it(spark):
     assert {(r["dimension"], r["value"], r["spend_before"], r["spend_day"], r["share"]) for r in got} == {
         ("provincename", "y", 1.0, 5.0, 1.0), ("appid", "", 0.0, 5.0, 1.25)}
     assert auctions.spend_change(events(spark, rows[:2]), "2026-12-07", ["appid"]).count() == 0
+
+
+def test_clicks_are_shared_among_the_impressions_before_them(spark):
+    """One user, a placeholder, has most rows; times lie around the limit of a day."""
+    rng, rows = random.Random(5), []
+    for _ in range(400):
+        at = datetime(2026, 12, 1) + timedelta(seconds=rng.choice([0, 1, 50, 86_399, 86_400, 86_401, 172_800, rng.randint(0, 300_000)]))
+        rows.append({"requestmode": rng.choice([2, 2, 3]), "iseffective": 1, "advertisersid": rng.randint(1, 3), "appname": rng.choice(["a", "b", ""]),
+                     "imei": rng.choice(["hot", "hot", "hot", "x", "y", None]), "requestdate": str(at)})
+    rows += [{"requestmode": 2, "iseffective": 1, "advertisersid": 1, "imei": "x", "appname": "a", "requestdate": "no date"}]
+    seen, credit = Counter(), Counter()
+    valid = [(r, datetime.fromisoformat(r["requestdate"])) for r in rows[:-1] if r["imei"]]
+    for r, at in valid:
+        key = r["advertisersid"], r["appname"]
+        if r["requestmode"] == 2:
+            seen[key] += 1
+            continue
+        led = [i for i, t in valid if i["requestmode"] == 2 and (i["imei"], i["advertisersid"]) == (r["imei"], r["advertisersid"]) and 0 <= (at - t).total_seconds() <= 86_400]
+        for i in led:
+            credit[i["advertisersid"], i["appname"]] += 1 / len(led)
+    got = ops.click_credit(events(spark, rows).withColumnRenamed("appname", "app_name"), ["advertisersid", "app_name"]).collect()
+    assert {(r["advertisersid"], r["app_name"]): r["impressions"] for r in got} == dict(seen)
+    assert {(r["advertisersid"], r["app_name"]): r["credit"] for r in got} == pytest.approx({k: credit[k] for k in seen})
+
+
+def test_reach_plan_is_greedy(spark):
+    pairs = [(a, u) for a, users in {"a": range(6), "b": range(4, 9), "c": range(5), "d": [9], "e": [1, 2], "hot": [9]}.items() for u in users]
+    got = ops.reach_plan(spark.createDataFrame(pairs, "app string, user int"), "app", "user", 20).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(1, "a", 6, 6, 6), (2, "b", 5, 3, 9), (3, "d", 1, 1, 10)]
+    assert ops.reach_plan(spark.createDataFrame([], "app string, user int"), "app", "user", 3).count() == 0
+
+
+def test_hotspots_join_zones_that_touch(spark, sf_dir):
+    con = duck_views(sf_dir)
+    cells = {(r["long"], r["lat"]): r["geohash"][:6] for r in geo.point_geohashes(spark, sf_dir).collect()}
+    points = con.execute(f"SELECT long, lat, user_key FROM ({load_sql('primary_user_ids').replace('sessionid, user_key, id_kind', 'long, lat, user_key').replace('SELECT sessionid,', 'SELECT long, lat,')}) q").fetchall()
+    zones = defaultdict(set)
+    for long, lat, user in points:
+        if (long, lat) in cells:
+            zones[cells[long, lat]].add(user)
+    busy = {z: u for z, u in zones.items() if len(u) >= 10}
+
+    def place(zone):
+        bits = "".join(f"{'0123456789bcdefghjkmnpqrstuvwxyz'.index(c):05b}" for c in zone)
+        return int(bits[::2], 2), int(bits[1::2], 2)
+    label = {z: z for z in busy}
+    for _ in busy:
+        for a in busy:
+            for b in busy:
+                if max(abs(p - q) for p, q in zip(place(a), place(b))) <= 1:
+                    label[a] = label[b] = min(label[a], label[b])
+        if all(label[a] == label[b] for a in busy for b in busy if max(abs(p - q) for p, q in zip(place(a), place(b))) <= 1):
+            break
+    want = {(z, label[z], len(u), len(set().union(*(busy[o] for o in busy if label[o] == label[z])))) for z, u in busy.items()}
+    assert want and {tuple(r) for r in audiences.audience_hotspots(spark, sf_dir).collect()} == want
