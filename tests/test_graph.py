@@ -12,7 +12,7 @@ from adlens.operators.graph import component_members, connected_components
 from adlens.plans import identity, profiles
 from adlens.plans.sql import load_sql
 
-from conftest import duck_views, rows_of_duck
+from conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
 
 
 def union_find(edges):
@@ -161,3 +161,9 @@ def test_a_hot_key_is_split(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_member_rows_match_sql(spark, sf_dir):
+    from adlens.plans.identity import identity_component_member_rows
+    want = rows_of_duck(duck_views(sf_dir), load_sql("identity_component_member_rows"))
+    assert_same_rows(rows_of_spark(identity_component_member_rows(spark, sf_dir)), want)

@@ -81,3 +81,12 @@ def test_raw_text_files(spark):
     assert all(r["file_name"].endswith("collector-0.log") for r in lines.collect())
     rows = ingest_lines(lines).select("requestmode", "mediatype").collect()
     assert sorted((r["requestmode"], r["mediatype"]) for r in rows) == [(2, 0), (2, 1), (2, 1)]
+
+
+def test_loaded_table_is_written_and_read_back(spark, sf_dir, tmp_path):
+    from adlens.plans.ingest import ingest_bid_log
+    out = str(tmp_path / "events")
+    got = ingest_bid_log(spark, sf_dir, out=out)
+    assert got.count() > 0
+    assert spark.read.parquet(out).exceptAll(ingest_bid_log(spark, sf_dir)).isEmpty()
+    assert spark.read.parquet(out).count() == got.count()
