@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.functions.times import epoch_second
 from adlens.operators.funnel import conditions
 
 PRICE_STEP = 100
@@ -60,9 +61,8 @@ def session_journeys(events: DataFrame) -> DataFrame:
     sessions = steps.unionByName(paid).groupBy("sessionid").agg(
         F.min("requested").alias("requested_at"), F.min("shown").alias("shown_at"), F.min("clicked").alias("clicked_at"),
         (F.coalesce(F.sum("cost"), F.lit(0.0)) / 1000).alias("ad_cost"))
-    second = lambda c: F.unix_timestamp(F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
     return sessions.select("sessionid", "requested_at", "shown_at", "clicked_at",
-                           (second("clicked_at") - second("shown_at")).alias("seconds_to_click"), "ad_cost")
+                           (epoch_second(F.col("clicked_at")) - epoch_second(F.col("shown_at"))).alias("seconds_to_click"), "ad_cost")
 
 
 def _level(day: str, first: date, half_life: float) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.text import not_blank
+from adlens.functions.times import epoch_second
 from adlens.operators.funnel import conditions
 from adlens.operators.identity import all_user_keys, with_user_key
 from adlens.operators.lookup import spread_join
@@ -82,7 +83,7 @@ def click_credit(events: DataFrame, keys: list[str], within: int = 86_400) -> Da
     and the clicks after each impression: a second adds its rows where it comes into reach, and takes
     them off where it leaves it. So no click is ever paired with an impression."""
     stage, owner = conditions(), ["user_key", keys[0]]
-    at = F.unix_timestamp(F.try_to_timestamp(F.concat("requestdate", F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
+    at = epoch_second(F.col("requestdate"))
     rows = (with_user_key(events).where(stage["ad_num_show"] | stage["ad_num_click"]).select("user_key", *keys, at.alias("at"), stage["ad_num_show"].alias("shown"))
             .where("at is not null").groupBy("user_key", *keys, "at").agg(F.count_if("shown").alias("shown"), F.count_if(~F.col("shown")).alias("clicked")))
     seconds = rows.groupBy(*owner, "at").agg(F.sum("shown").alias("shown"), F.sum("clicked").alias("clicked"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import cell_steps, with_geohash
+from adlens.functions.geohash import GEOHASH_ALPHABET, cell_steps, with_geohash
 from adlens.functions.numbers import parse_double
 from adlens.operators.graph import connected_components
 from adlens.operators.identity import with_user_key
@@ -17,6 +17,9 @@ from adlens.sources.geocoder import parse_bodies, usable
 LONG_MIN, LONG_MAX = 73.0, 135.0
 LAT_MIN, LAT_MAX = 3.0, 54.0
 CELL_PRECISION = 8
+EARTH_RADIUS = 6_371_000
+#: Cells along each side of a block. Inside the box, that is over 1,200 metres.
+BLOCK_CELLS = 64
 
 
 def in_box(lon: Column, lat: Column) -> Column:
@@ -109,6 +112,39 @@ def refresh_area_cache(area_cache: DataFrame, responses: DataFrame) -> DataFrame
     return resolved.unionByName(untouched).unionByName(fill)
 
 
+def _centres(cells: DataFrame) -> DataFrame:
+    """``cells`` with the centre of each ``geohash`` in radians, and the block it lies in.
+
+    They are written, as Spark would otherwise carry the long terms of the steps into every filter it infers."""
+    x, y = cell_steps(F.col("geohash"), CELL_PRECISION)
+    count = float(1 << (5 * CELL_PRECISION // 2))
+    placed = cells.withColumns({"x": x, "y": y})
+    placed = staged(placed, "placed-cells")
+    return placed.select(*cells.columns, F.radians((F.col("x") + 0.5) * (360 / count) - 180).alias("lon"), F.radians((F.col("y") + 0.5) * (180 / count) - 90).alias("lat"),
+                         F.floor(F.col("x") / BLOCK_CELLS).alias("bx"), F.floor(F.col("y") / BLOCK_CELLS).alias("by"))
+
+
+def nearest_business_areas(events: DataFrame, area_cache: DataFrame, within: int = 1000) -> DataFrame:
+    """``(geohash, near_geohash, distance_m, areas, events)``: unresolved cells that a resolved one lies near.
+
+    Each gets the areas of the nearest cell, at most ``within`` metres off (1,200 at most); of equally near
+    ones, that with the smallest geohash. Only cells of neighbouring blocks are compared, and a block holds
+    no more than 4,096 cells, however many events they have."""
+    if within > 1200:
+        raise ValueError("cells further apart than 1,200 metres may lie in blocks that don't touch")
+    known = _centres(area_cache.where((F.col("areas") != "") & F.col("geohash").rlike(rf"\A[{GEOHASH_ALPHABET}]{{{CELL_PRECISION}}}\z"))
+                     .select("geohash", "areas"))
+    known = known.select(F.col("geohash").alias("near_geohash"), "areas", F.col("lon").alias("lon2"), F.col("lat").alias("lat2"), "bx", "by")
+    around = F.array(*[F.struct((F.col("bx") + dx).alias("bx"), (F.col("by") + dy).alias("by")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    asked = _centres(unresolved_cells(events, area_cache).select("geohash", "events"))
+    asked = asked.select("geohash", "events", "lon", "lat", F.explode(around).alias("b")).select("geohash", "events", "lon", "lat", "b.*")
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    metres = F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(half("lat", "lat2") + F.cos("lat") * F.cos("lat2") * half("lon", "lon2")))).cast("long")
+    near = asked.join(known, ["bx", "by"]).withColumn("distance_m", metres).where(F.col("distance_m") <= within)
+    best = near.groupBy("geohash", "events").agg(F.min(F.struct("distance_m", "near_geohash", "areas")).alias("n"))
+    return best.select("geohash", "n.near_geohash", "n.distance_m", "n.areas", "events")
+
+
 def poi_business_area_counts(responses: DataFrame) -> DataFrame:
     """Places per ``businessarea`` over every response with a regeocode object and a
     pois array (status unchecked); '' and ``[]`` are excluded, a missing value counts

@@ -32,3 +32,12 @@ def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     ``DEFAULT_BROADCAST_LIMIT``."""
     bound = DEFAULT_BROADCAST_LIMIT if limit is None else limit
     return F.broadcast(df) if estimated_bytes(df) <= bound else df
+
+
+def repeated(df: DataFrame, times: str, step: int = 4096) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is dropped; not at all for 0.
+
+    Rows are dealt out in steps, so that one with very many copies never makes a huge array."""
+    steps = df.where(F.col(times) > 0).withColumn("__from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(step).cast("long"))))
+    left = F.least(F.col(times) - F.col("__from"), F.lit(step).cast("long")).cast("int")
+    return steps.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), left))).drop(times, "__from", "__copy")

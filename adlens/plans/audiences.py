@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import auctions, audiences, geo, interests
 from adlens.operators.apps import with_app_name
+from adlens.operators.clicks import click_verdicts
 from adlens.plans.identity import identity_components
 from adlens.plans.profiles import app_tags
 from adlens.schema import ID_COLUMNS
@@ -66,6 +67,11 @@ def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return audiences.click_credit(named, ["advertisersid", "app_name"])
 
 
+def invalid_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ad click, and whether the advertiser should pay for it."""
+    return click_verdicts(_events(spark, base_dir))
+
+
 def audience_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """The connected zones where many users are."""
     return geo.audience_hotspots(_events(spark, base_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo
+from adlens.operators.cities import likely_cities
 from adlens.session import work_path
 from adlens.sinks.history import path_exists
 from adlens.sinks.tables import replace_table
@@ -23,6 +24,17 @@ def unresolved_cells(spark: SparkSession, base_dir: str) -> DataFrame:
                                 read_table(spark, base_dir, AREA_CACHE))
 
 
+def nearest_business_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business areas for cells that still need geocoding, borrowed from the nearest resolved cell."""
+    return geo.nearest_business_areas(read_table(spark, base_dir, BID_EVENTS),
+                                      read_table(spark, base_dir, AREA_CACHE))
+
+
+def fill_unknown_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most likely city of each event whose own is unknown, and how likely it is."""
+    return likely_cities(read_table(spark, base_dir, BID_EVENTS))
+
+
 def area_cache_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many events the cache serves: hit, empty, miss or unlocated."""
     return geo.area_cache_coverage(read_table(spark, base_dir, BID_EVENTS),

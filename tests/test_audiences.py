@@ -7,10 +7,12 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import auctions, audiences as ops, interests
+from adlens.operators.clicks import click_verdicts
 from adlens.plans import audiences, geo
 from adlens.plans.sql import load_sql
 from adlens.schema import BID_EVENT_SCHEMA
@@ -18,7 +20,7 @@ from adlens.schema import BID_EVENT_SCHEMA
 from conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
 
 NAMES = ["advertiser_reach_frequency", "user_retention", "current_interests", "related_apps", "shared_device_ids",
-         "purge_opted_out_profiles", "bid_landscape", "session_journeys", "explain_spend_change"]
+         "purge_opted_out_profiles", "invalid_clicks", "bid_landscape", "session_journeys", "explain_spend_change"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -183,3 +185,19 @@ def test_hotspots_join_zones_that_touch(spark, sf_dir):
             break
     want = {(z, label[z], len(u), len(set().union(*(busy[o] for o in busy if label[o] == label[z])))) for z, u in busy.items()}
     assert want and {tuple(r) for r in audiences.audience_hotspots(spark, sf_dir).collect()} == want
+
+
+def test_verdicts_on_clicks_of_a_busy_device_and_a_much_copied_one(spark):
+    rng, rows = random.Random(4), []
+    for k in range(300):
+        at = datetime(2026, 12, 1) + timedelta(seconds=rng.choice([0, 1, 86_400, 86_401, 172_801, rng.randint(0, 900_000)]))
+        rows.append({"requestmode": rng.choice([2, 3, 3]), "iseffective": 1, "advertisersid": rng.randint(1, 3), "sessionid": rng.choice(["a", "b", "c", f"s{k}", None]),
+                     "imei": rng.choice(["busy", "busy", "x", "y", "z", "", None]), "mac": rng.choice(["placeholder", None]), "androidid": rng.choice(["", "v"]),
+                     "requestdate": rng.choice([str(at)] * 9 + ["2026-13-01 00:00:00", "", None])})
+    table = events(spark, rows + [r for r in rows if r["requestmode"] == 3][:1] * 5000 + rows[:20])
+    con = duckdb.connect()
+    con.register("bid_events", table.toArrow())
+    got = rows_of_spark(click_verdicts(table))
+    assert_same_rows(got, rows_of_duck(con, load_sql("invalid_clicks")))
+    assert {r[3] for r in got} == {"copy", "no impression", "burst", "valid"}
+    assert click_verdicts(table.limit(0)).count() == 0
