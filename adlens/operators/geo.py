@@ -102,14 +102,12 @@ def refresh_area_cache(area_cache: DataFrame, responses: DataFrame) -> DataFrame
         "response_id", "geohash", "fetched_at", F.col("area_names").alias("areas"))
     latest = (cand.groupBy("geohash")
               .agg(F.max(F.struct("fetched_at", "response_id", "areas")).alias("c"))
-              .select("geohash", F.array_join(F.col("c.areas"), ",").alias("areas"),
-                      F.col("c.fetched_at").alias("cached_at")))
-    resolved = area_cache.where(F.col("areas") != F.lit("")).select("geohash", "areas", "cached_at")
-    fill = latest.join(resolved.select("geohash"), "geohash", "left_anti")
-    untouched = (area_cache.where(F.col("areas") == F.lit(""))
-                 .join(latest.select("geohash"), "geohash", "left_anti")
-                 .select("geohash", "areas", "cached_at"))
-    return resolved.unionByName(untouched).unionByName(fill)
+              .select("geohash", F.array_join(F.col("c.areas"), ",").alias("new_areas"),
+                      F.col("c.fetched_at").alias("fetched_at"), F.lit(True).alias("found")))
+    both = area_cache.select("geohash", "areas", "cached_at").join(latest, "geohash", "full_outer")
+    filled = F.col("found") & (F.coalesce("areas", F.lit("")) == F.lit(""))
+    pick = lambda new, old: F.when(filled, F.col(new)).otherwise(F.col(old)).alias(old)
+    return both.select("geohash", pick("new_areas", "areas"), pick("fetched_at", "cached_at"))
 
 
 def _centres(cells: DataFrame) -> DataFrame:

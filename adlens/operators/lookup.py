@@ -25,13 +25,17 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.join(right.withColumnRenamed(key, "__key"), dealt(key) == dealt("__key"), how).drop("__key")
 
 
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the estimated size of ``df`` is within ``limit``, by default ``DEFAULT_BROADCAST_LIMIT``."""
+    return estimated_bytes(df) <= (DEFAULT_BROADCAST_LIMIT if limit is None else limit)
+
+
 def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its estimated size is within ``limit``;
     otherwise unchanged, so the join shuffles both sides (and adaptive execution
     may still pick a broadcast from runtime sizes). ``limit`` defaults to
     ``DEFAULT_BROADCAST_LIMIT``."""
-    bound = DEFAULT_BROADCAST_LIMIT if limit is None else limit
-    return F.broadcast(df) if estimated_bytes(df) <= bound else df
+    return F.broadcast(df) if is_small(df, limit) else df
 
 
 def repeated(df: DataFrame, times: str, step: int = 4096) -> DataFrame:

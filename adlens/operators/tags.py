@@ -14,10 +14,11 @@ Seven tag families turn an identified event into weight-1 tags:
 All families are computed in one projection that builds an array of tag entries
 per event and explodes it once, so the events are scanned once. Device entries
 are resolved after the explode by one broadcast lookup; keyword entries are
-checked against the stop words by one anti join. A located event adds one *cell*
-entry; entries are summed per (user, tag or cell) before cells are expanded
-through the area cache, so that join moves one row per user and cell instead of
-one per event.
+checked against the stop words by one anti join. While the area cache can be
+broadcast, events look up their cell before the explode, and tag rows are shuffled
+once, by the final sum. Otherwise a located event adds one *cell* entry; entries are
+summed per (user, tag or cell) before cells are expanded through the area cache, so
+that join moves one row per user and cell instead of one per event.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from adlens.functions.text import not_blank, not_empty, or_empty, utf16_length
 from adlens.operators.apps import with_app_name
 from adlens.operators.geo import with_cell
 from adlens.operators.identity import with_user_key
-from adlens.operators.lookup import small_side
+from adlens.operators.lookup import is_small, small_side
 from adlens.sources.dictionaries import DEVICE_FALLBACK_KEYS
 
 ALL_FAMILIES = ("ad_slot", "app", "channel", "device", "keyword", "area", "business_area")
@@ -81,6 +82,16 @@ def _lookup(key: Column, fallback: str) -> Column:
     return _entry(lookup=key, fallback=F.lit(fallback))
 
 
+def _area_names(include_joined: bool) -> Column:
+    """Each non-blank name of the cached text ``areas`` and, with ``include_joined``, the whole text once more."""
+    names = F.filter(F.split(F.col("areas"), ",", -1), lambda x: not_blank(x))
+    return F.concat(names, F.array(F.col("areas"))) if include_joined else names
+
+
+def _resolved(area_cache: DataFrame) -> DataFrame:
+    return area_cache.where(F.col("areas") != F.lit("")).select(F.col("geohash").alias("__hit"), "areas")
+
+
 def _cell_entry() -> list[Column]:
     return [F.when(F.col("__cell").isNotNull(), _entry(tag=F.col("__cell"), cell=True))]
 
@@ -142,10 +153,10 @@ def resolve_device_tags(rows: DataFrame, device_dict: DataFrame, key: str = "use
     One join serves all three lookups (OS, network, carrier); rows that are not
     lookups pass through."""
     fb = device_fallbacks(device_dict)
-    d = small_side(device_dict.select(F.col("key").alias("__key"), F.col("tag").alias("__hit")))
+    d = device_dict.select(F.col("key").alias("__key"), F.col("tag").alias("__hit"))
     fallback = F.create_map(*[x for k, v in fb.items() for x in (F.lit(k), F.lit(v))])
-    join_key = spread_key(F.col("lookup"), key, "tag", "fallback")
-    joined = rows.join(d, join_key == d["__key"], "left")
+    join_key = F.col("lookup") if is_small(d) else spread_key(F.col("lookup"), key, "tag", "fallback")
+    joined = rows.join(small_side(d), join_key == F.col("__key"), "left")
     resolved = F.when(F.col("lookup").isNull() & F.col("fallback").isNull(), F.col("tag")) \
         .otherwise(F.coalesce(F.col("__hit"), fallback[F.col("fallback")]))
     return joined.withColumn("tag", resolved).drop("__key", "__hit")
@@ -164,11 +175,12 @@ def _needed_columns(families: Iterable[str]) -> list[str]:
 
 def event_tag_entries(events: DataFrame, inputs: TagInputs,
                       families: Iterable[str] = ALL_FAMILIES,
-                      key: str = "user_key") -> DataFrame:
+                      key: str = "user_key", include_joined: bool = True) -> DataFrame:
     """One row per emitted tag of each identified event: ``(key, tag, is_cell)``.
 
     Rows with ``is_cell`` carry a located event's geohash cell in ``tag``; they
-    become business-area tags in :func:`expand_cells`."""
+    become business-area tags in :func:`expand_cells`. There are none while the area
+    cache can be broadcast, as events then look up their areas here."""
     families = list(families)
     unknown = set(families) - set(ALL_FAMILIES)
     if unknown:
@@ -178,13 +190,19 @@ def event_tag_entries(events: DataFrame, inputs: TagInputs,
         ev = with_app_name(ev, inputs.app_dict)
     if "business_area" in families:
         ev = with_cell(ev, out="__cell", located_only=True)
+        cache = _resolved(inputs.area_cache)
+        looked_up = is_small(cache)
+        if looked_up:
+            ev = ev.join(F.broadcast(cache), F.col("__cell") == F.col("__hit"), "left")
     builders = {"ad_slot": _ad_slot_tags, "app": _app_tags, "channel": _channel_tags,
                 "device": _device_tags, "area": _area_tags, "business_area": _cell_entry}
     fixed: list[Column] = []
     for f in families:
-        if f in builders:
+        if f in builders and not (f == "business_area" and looked_up):
             fixed += builders[f]()
     arrays = [F.array_compact(F.array(*fixed))] if fixed else []
+    if "business_area" in families and looked_up:
+        arrays.append(F.transform(F.coalesce(_area_names(include_joined), F.array()), _tag))
     if "keyword" in families:
         arrays.append(_keyword_tags())
     tags = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
@@ -193,8 +211,9 @@ def event_tag_entries(events: DataFrame, inputs: TagInputs,
     if "device" in families:
         rows = resolve_device_tags(rows, inputs.device_dict, key)
     if "keyword" in families:
-        stop = small_side(inputs.stopwords.select(F.col("word").alias("__stop")))
-        rows = rows.join(stop, spread_key(F.col("word"), key, "tag") == stop["__stop"], "left_anti")
+        stop = inputs.stopwords.select(F.col("word").alias("__stop"))
+        word = F.col("word") if is_small(stop) else spread_key(F.col("word"), key, "tag")
+        rows = rows.join(small_side(stop), word == F.col("__stop"), "left_anti")
     return rows.select(key, "tag", "is_cell")
 
 
@@ -208,15 +227,11 @@ def expand_cells(rows: DataFrame, area_cache: DataFrame, key: str = "user_key",
     The lookup is one left join on a key that is the cell for cell rows and a
     per-row text that matches no cell otherwise, so no rows pile up on a null key
     if the cache is too large to broadcast."""
-    names = F.filter(F.split(F.col("areas"), ",", -1), lambda x: not_blank(x))
-    area_tags = F.concat(names, F.array(F.col("areas"))) if include_joined else names
-    cache = small_side(area_cache.where(F.col("areas") != F.lit(""))
-                       .select(F.col("geohash").alias("__cell"), F.explode(area_tags).alias("__area")))
+    cache = small_side(_resolved(area_cache))
     join_key = spread_key(F.when(F.col("is_cell"), F.col("tag")), key, "tag")
-    joined = rows.withColumn("__jk", join_key).join(cache, F.col("__jk") == cache["__cell"], "left")
-    return (joined.where(~F.col("is_cell") | F.col("__cell").isNotNull())
-            .select(key, F.when(F.col("is_cell"), F.col("__area")).otherwise(F.col("tag")).alias("tag"),
-                    "weight"))
+    joined = rows.withColumn("__jk", join_key).join(cache, F.col("__jk") == cache["__hit"], "left")
+    tags = F.when(F.col("is_cell"), _area_names(include_joined)).otherwise(F.array("tag"))
+    return joined.select(key, F.explode(tags).alias("tag"), "weight")
 
 
 def event_tag_rows(events: DataFrame, inputs: TagInputs,
@@ -226,16 +241,16 @@ def event_tag_rows(events: DataFrame, inputs: TagInputs,
                    extra_taggers: Sequence[Callable[[DataFrame], DataFrame]] = ()) -> DataFrame:
     """``(key, tag, weight)`` rows of identified events, ready to be summed.
 
-    With ``presum_cells`` all entries are first summed per (key, tag, is_cell), so
-    the area-cache lookup sees one row per user and cell rather than one per event.
+    If the area cache is too large to broadcast, ``presum_cells`` first sums all entries per (key, tag,
+    is_cell), so that the lookup sees one row per user and cell rather than one per event.
     A streaming query, which cannot join after an aggregate, turns it off and
     looks up each event's cell directly.
 
     ``extra_taggers`` are further tag families: each maps the identified events
     (with ``key``) to ``(key, tag, weight)`` rows, which are added unchanged."""
     families = list(families)
-    entries = event_tag_entries(events, inputs, families, key)
-    if "business_area" not in families:
+    entries = event_tag_entries(events, inputs, families, key, include_joined)
+    if "business_area" not in families or is_small(_resolved(inputs.area_cache)):
         out = entries.select(key, "tag", F.lit(1).cast("long").alias("weight"))
     else:
         if presum_cells:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from adlens.operators.geo import refresh_area_cache
 from adlens.plans import identity, profiles, reports
+from adlens.sources.tables import AREA_CACHE, GEO_RESPONSES, read_table
 
 
 def plan_text(df) -> str:
@@ -36,6 +38,13 @@ def test_profiles_broadcast_dictionaries_and_stay_in_jvm(spark, sf_dir):
         assert node not in text
     # The events are scanned once for all seven tag families.
     assert text.count("bid_events.parquet") == 1
+    # Tag rows are shuffled once; the other exchanges are those of the dictionaries.
+    assert text.count("Exchange hashpartitioning(user_key") == 1
+
+
+def test_geocoder_responses_are_parsed_once(spark, sf_dir):
+    cache, responses = (read_table(spark, sf_dir, t) for t in (AREA_CACHE, GEO_RESPONSES))
+    assert plan_text(refresh_area_cache(cache, responses)).count("geo_responses.parquet") == 1
 
 
 def test_unified_profiles_have_no_python_nodes(spark, sf_dir):
