@@ -26,6 +26,8 @@ from adlens.llm.words import pieces
 
 #: Steps of the merge in one piece.
 PIECE_STEPS = 1 << 16
+#: Links that a task rates at a time; a row with more is rated alone.
+RATED_LINKS = 1 << 18
 
 
 class Encoder(NamedTuple):
@@ -192,13 +194,18 @@ def rate_links(rows: DataFrame) -> DataFrame:
     values = np.stack([count == highest[right], count]).astype(np.int64)
     rest = [c for c in rows.columns if c != "links"]
 
+    def rated(links: pa.ListArray) -> np.ndarray:
+        ends = np.append(0, np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+        place = np.searchsorted(link, links.flatten().to_numpy(zero_copy_only=False))
+        return np.stack([np.diff(np.append(0, np.cumsum(v[place]))[ends]) for v in values])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = batch.column("links")
-            ends = np.append(0, np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-            place = np.searchsorted(link, links.flatten().to_numpy(zero_copy_only=False))
-            sums = [pa.array(np.diff(np.append(0, np.cumsum(v[place]))[ends])) for v in values]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), *sums], [*rest, "n_best", "count_sum"])
+            part = np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // RATED_LINKS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(links)]
+            sums = np.concatenate([rated(links.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])], axis=1)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), *map(pa.array, sums)], [*rest, "n_best", "count_sum"])
 
     kinds = T.StructType([rows.schema[c] for c in rest]).add("n_best", T.LongType()).add("count_sum", T.LongType())
     return rows.mapInArrow(run, kinds)
