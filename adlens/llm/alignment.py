@@ -8,7 +8,9 @@ the shared ends on both sides of it.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from adlens.llm.words import pieces
 
+#: The runs of characters that byte-level vocabularies merge by themselves.
+WORD = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Runs of white space before a word that are too long for the pattern above.
+LONG_SPACE = re.compile("(?<![{0}])[{0}]{{100000,}}+(?!\\Z)".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 #: Steps of the merge in one piece.
 PIECE_STEPS = 1 << 16
 #: Links that a task rates at a time; a row with more is rated alone.
@@ -61,17 +67,22 @@ def _opened(encoder: Encoder):
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         own = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         return lambda texts: model.encode(texts, num_threads=1), pa.array(own, pa.binary())
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model, signs = Tokenizer.from_str(encoder.content.decode()), _byte_of_sign()
-    model.encode_special_tokens = True  # in a text, their strings are ordinary text
-    own = [b""] * model.get_vocab_size()
-    for token, i in model.get_vocab().items():
-        own[i] = bytes(signs[c] for c in token)
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-
-    return encode, pa.array(own, pa.binary())
+    model, signs = json.loads(encoder.content)["model"], _byte_of_sign()
+    ranks = {bytes(signs[c] for c in token): i for token, i in model["vocab"].items()}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the IDs of a byte-level vocabulary must follow the order of its merges")
+    own = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        own[i] = token
+    coding = Encoding("byte-level", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        # The last sign of a run goes with the next word. Cut off before it, a run of any length matches without steps back.
+        cuts = [m.end() - 1 for m in LONG_SPACE.finditer(text)] if len(text) > 100_000 else []
+        return [i for a, b in zip([0, *cuts], [*cuts, len(text)]) for i in coding.encode_ordinary(text[a:b])] if cuts else coding.encode_ordinary(text)
+
+    return lambda texts: [encode(" " + t) for t in texts], pa.array(own, pa.binary())
 
 
 def cut_merge(left: np.ndarray, right: np.ndarray, steps: int = PIECE_STEPS) -> tuple[np.ndarray, np.ndarray]:

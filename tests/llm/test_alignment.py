@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from adlens.llm import alignment
 from adlens.llm.alignment import align_tokens, load_encoder, rate_links, shared_ends
 
 ODD = [None, "", " ", "a", "\n\n  two  spaces\t", "<|endoftext|> and </s> <s>", "has ▁ the blank sign", "naïve café 汉字かな 😀‍",
@@ -85,3 +86,12 @@ def test_empty_tables_and_repeated_rows(spark, encoders):
     assert len({tuple(map(str, r["groups"])) for r in align_tokens(docs, *encoders).collect()}) == 1
     none = align_tokens(docs.limit(0), *encoders).select("doc_id", "links")
     assert rate_links(none).count() == 0
+
+
+def test_long_runs_of_white_space(encoders):
+    """Runs of a million signs, before a word and at the end, get the IDs that the public encoder gives them."""
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 1_000_001 + "a", "one" + " \n" * 500_000 + "x y", "one" + "\n" * 300_000, "a" + "\u3000" * 200_000 + "\nb" + " " * 150_000]
+    encode, _ = alignment._opened(encoders[0])
+    for text, ids in zip(texts, encode(texts)):
+        assert ids == model.encode(" " + text, add_special_tokens=False).ids
