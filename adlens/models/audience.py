@@ -128,13 +128,14 @@ def click_through_model(spark: SparkSession, base_dir: str) -> DataFrame:
     An impression (``requestmode = 2``) is clicked when its session has a click
     row (``requestmode = 3``). Features: resolved app name, slot, province and
     city, OS, device type, network, carrier, and the user's profile tags. Those come from
-    the training sessions alone, so nothing of a held-out session is known before it is scored."""
+    the training sessions alone, so nothing of a held-out session is known before it is scored.
+    Click rows add no tags: their weight would tell the model which impressions were clicked."""
     ev = read_table(spark, base_dir, BID_EVENTS)
     clicks = ev.where(F.col("requestmode") == 3).select("sessionid").distinct() \
         .withColumn("clicked", F.lit(1.0))
     imps = with_user_key(with_app_name(ev.where(F.col("requestmode") == 2),
                                        load_app_dict(read_table(spark, base_dir, APP_DICT_LINES))))
-    known = profile_tags(ev.where(~held_out()), tag_inputs(spark, base_dir), ALL_FAMILIES)
+    known = profile_tags(ev.where(~held_out() & ~F.col("requestmode").eqNullSafe(3)), tag_inputs(spark, base_dir), ALL_FAMILIES)
     tags = _user_tags(known, TAG_FEATURES)
     cats = ["app_name", "adspacetype", "provincename", "cityname", "client", "devicetype",
             "networkmannername", "ispname"]

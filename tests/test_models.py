@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
+import random
 
 from pyspark.sql import functions as F
 
 from adlens.models import audience
 from adlens.plans import profiles
+from adlens.schema import BID_EVENT_SCHEMA
 
 
 def log_loss(rows, label, prob):
@@ -84,8 +88,6 @@ def test_lookalike_matches_brute_force(spark, sf_dir):
 
 
 def test_win_model_learns_a_planted_signal(spark):
-    from adlens.schema import BID_EVENT_SCHEMA
-    import random
     rnd = random.Random(3)
     rows = []
     # Made-up bids for the test: a bid wins exactly when it clears its floor.
@@ -107,3 +109,32 @@ def test_every_tag_of_a_user_counts(spark):
         spark.createDataFrame(rows, "user_key string, tag string, weight bigint"), 1 << 14).collect()}
     assert set(tags["v"]) <= set(tags["u"]) and len(set(tags["u"])) >= 78
     assert len(tags["u"]) > len(set(tags["u"]))
+
+
+def _planted_impressions(spark, sf_dir, folder, clicked):
+    """The tables of ``sf_dir`` with made-up impressions, one for each user; ``clicked(slot, rnd)`` says which get a click."""
+    rnd, rows = random.Random(4), []
+    for i in range(3000):
+        slot = rnd.choice([1, 2, 3])
+        r = {f.name: None for f in BID_EVENT_SCHEMA.fields}
+        r.update(sessionid=f"s{i}", imei=f"i{i}", requestmode=2, adspacetype=slot, client=rnd.choice([1, 2]), ispname=rnd.choice(["a", "b"]))
+        rows += [r, {**r, "requestmode": 3}] if clicked(slot, rnd) else [r]
+    for path in glob.glob(f"{sf_dir}/*.parquet"):
+        if os.path.basename(path) != "bid_events.parquet":
+            os.symlink(path, folder / os.path.basename(path))
+    spark.createDataFrame(rows, BID_EVENT_SCHEMA).write.parquet(str(folder / "bid_events.parquet"))
+    return str(folder)
+
+
+def test_click_model_learns_a_planted_signal(spark, sf_dir, tmp_path):
+    planted = _planted_impressions(spark, sf_dir, tmp_path, lambda slot, rnd: rnd.random() < (0.9 if slot == 1 else 0.1))
+    scored = audience.click_through_model(spark, planted).collect()
+    correct = sum(r["predicted"] == r["clicked"] for r in scored) / len(scored)
+    assert len(scored) > 400 and correct > 0.85
+
+
+def test_click_model_cannot_see_the_clicks_it_predicts(spark, sf_dir, tmp_path):
+    """Clicks by chance can't be predicted: the scores stay near the base rate, neither better nor misled."""
+    planted = _planted_impressions(spark, sf_dir, tmp_path, lambda slot, rnd: rnd.random() < 0.5)
+    scored = audience.click_through_model(spark, planted).collect()
+    assert abs(log_loss(scored, "clicked", "click_probability") - math.log(2)) < 0.03
