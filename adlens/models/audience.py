@@ -18,15 +18,16 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, Normalizer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.models import shared_vectors
 from adlens.operators.apps import with_app_name
 from adlens.operators.identity import with_user_key
-from adlens.operators.lookup import small_side, spread_join
+from adlens.operators.lookup import small_side
 from adlens.operators.tags import ALL_FAMILIES, profile_tags
 from adlens.plans.profiles import build_profiles, tag_inputs
 from adlens.session import checkpoint_root
@@ -49,19 +50,15 @@ REG_GRID = [0.001, 0.01, 0.1, 1.0, 10.0]
 
 
 def _fit_score(rows: DataFrame, features: list, label: str, key_cols: list[str],
-               out: str, extra_vectors: list[str] = (), reg: float | None = None) -> DataFrame:
+               out: str, reg: float | None = None) -> DataFrame:
     """Fit hashed-feature logistic regression on the training sessions and score the
     held-out ones. Without ``reg`` the L2 strength is chosen from ``REG_GRID`` by
     validation log-loss on a split of the training rows."""
     # String columns hash as categories, numeric columns as values.
-    stages = [FeatureHasher(inputCols=features, outputCol="__hashed", numFeatures=HASH_FEATURES)]
-    vec = "__hashed"
-    if extra_vectors:
-        stages.append(VectorAssembler(inputCols=["__hashed", *extra_vectors], outputCol="__features"))
-        vec = "__features"
-    lr = LogisticRegression(featuresCol=vec, labelCol=label, maxIter=20,
+    hasher = FeatureHasher(inputCols=features, outputCol="__hashed", numFeatures=HASH_FEATURES)
+    lr = LogisticRegression(featuresCol="__hashed", labelCol=label, maxIter=20,
                             probabilityCol="__prob", rawPredictionCol="__raw", predictionCol="__pred")
-    pipeline = Pipeline(stages=[*stages, lr])
+    pipeline = Pipeline(stages=[hasher, lr])
     # The feature rows are read by every optimisation pass and again for scoring, so
     # they are written once to the shared checkpoint folder.
     checkpoint_root(rows.sparkSession)
@@ -139,14 +136,21 @@ def click_through_model(spark: SparkSession, base_dir: str) -> DataFrame:
     tags = _user_tags(known, TAG_FEATURES)
     cats = ["app_name", "adspacetype", "provincename", "cityname", "client", "devicetype",
             "networkmannername", "ispname"]
-    rows = (spread_join(imps.join(clicks, "sessionid", "left"), tags, "user_key", "left")
+    tags = HashingTF(inputCol="user_tags", outputCol="__tag_tf", numFeatures=TAG_FEATURES).transform(tags)
+    rows = (imps.join(clicks, "sessionid", "left")
             .select("sessionid", "user_key",
                     *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in cats],
-                    F.coalesce("user_tags", F.array().cast("array<string>")).alias("user_tags"),
-                    F.coalesce("clicked", F.lit(0.0)).alias("clicked")))
-    rows = HashingTF(inputCol="user_tags", outputCol="__tag_tf", numFeatures=TAG_FEATURES).transform(rows)
-    return _fit_score(rows, cats, "clicked", ["sessionid", "user_key"], "click_probability",
-                      extra_vectors=["__tag_tf"])
+                    F.coalesce("clicked", F.lit(0.0)).alias("label")))
+    rows = FeatureHasher(inputCols=cats, outputCol="__hashed", numFeatures=HASH_FEATURES).transform(rows)
+    # A quarter of the training sessions tells which strength is best.
+    tries = F.pmod(F.xxhash64(F.coalesce("sessionid", F.lit("")), F.lit(11)), F.lit(4)) == 0
+    fold = F.when(held_out(), 2).when(tries, 1).otherwise(0)
+    groups = shared_vectors.grouped(rows.select("user_key", "sessionid", "label", fold.alias("fold"), shared_vectors.sparse_entries("__hashed").alias("own")),
+                                    tags.select("user_key", shared_vectors.sparse_entries("__tag_tf", HASH_FEATURES).alias("shared")), "user_key")
+    weights = shared_vectors.fit(groups, HASH_FEATURES + TAG_FEATURES, REG_GRID)
+    return shared_vectors.score(groups, weights, fold=2).select(
+        "sessionid", "user_key", F.col("label").cast("int").alias("clicked"), F.col("probability").alias("click_probability"),
+        (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
 
 def _tag_vectors(profiles: DataFrame) -> DataFrame:
