@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import decontamination, near_copies, pieces, private_data, quality
+from adlens.llm.words import use_small_batches
 from adlens.operators.lookup import small_side
 from adlens.sinks.tables import staged
 
@@ -40,6 +41,7 @@ def _without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that resampling towards well-rated text leaves out, and blank ones. A label holds for all rows with its ID."""
+    use_small_batches(spark)
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("wanted"))
     docs, key = _keyed(docs)
     if key == ROW:
@@ -50,6 +52,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keeps the document with the smallest ID of each group of near copies, and one without an ID only if none has any."""
+    use_small_batches(spark)
     docs, key = _keyed(docs)
     groups = near_copies.near_copies(docs, id_col=key)
     if key == "doc_id":
@@ -61,6 +64,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark, whole or slightly edited."""
+    use_small_batches(spark)
     docs, key = _keyed(docs)
     found = decontamination.find_items(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"), key)
     return _without(docs, found, key).drop(ROW)
@@ -68,12 +72,14 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Puts the kind of data in place of each address and number that belongs to a person."""
+    use_small_batches(spark)
     masked = private_data.mask_private(docs, private_data.train_field(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Adds the SentencePiece IDs of each text as ``token_ids``."""
+    use_small_batches(spark)
     return pieces.encode_texts(docs, pieces.load_vocabulary())
 
 

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from adlens.llm.words import BATCH_SETTING, PIECE_BYTES
 
 RNG = random.Random(9)
 WORDS = ["".join(RNG.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(3000)]
@@ -49,3 +51,12 @@ def test_one_of_near_copies_stays_whatever_their_ids(spark, base):
 def test_only_rows_with_a_benchmark_item_go(spark, base):
     rows = [(None, f"{COPY} {ITEM}"), (None, COPY), (3, ITEM), (3, OTHER)]
     assert left(spark, base, corpus_pipeline.drop_benchmark_items, rows) == sorted([(None, COPY), (3, OTHER)], key=str)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_long_texts_reach_python_a_few_at_a_time(spark, base, stage):
+    spark.conf.unset(BATCH_SETTING)
+    stage(spark, spark.createDataFrame([(1, COPY), (2, OTHER)], "doc_id long, text string"), base)
+    long = spark.range(0, 1000, 1, 1).selectExpr("id", "repeat('word ', 2000) as text")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    assert max(r["size"] for r in long.mapInArrow(sizes, "size long").collect()) < 2 * PIECE_BYTES
